@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that count as white space at either end of a value: ASCII
-# spaces, tabs and line breaks, the file/group/record/unit separators, and
-# the Unicode spaces (no-break space included) that Python's str.strip removes.
-WHITESPACE_CLASS = (
-    r"[\t\n\x0b\x0c\r \x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# Characters removed at either end of a value: the characters Python's
+# str.strip() treats as white space (ASCII spaces, tabs, line breaks, the
+# file/group/record/unit separators, next-line, no-break space and the
+# Unicode space separators), as code points.
+WHITESPACE_CODE_POINTS = (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
-_EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+WHITESPACE_CHARS = "".join(chr(cp) for cp in WHITESPACE_CODE_POINTS)
 
 # Text values that mean "missing" when a warehouse table is loaded: the
 # default missing-value markers of common CSV readers, matched exactly and
@@ -49,8 +51,12 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(col_of(c), _EDGE_WHITESPACE, "")
+    """Remove leading and trailing white space, Unicode spaces included.
+
+    A character-set trim, not a regular expression: it scans only the ends
+    of the value.
+    """
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def normalize_text(c: Column | str) -> Column:

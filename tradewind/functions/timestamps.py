@@ -20,6 +20,8 @@ TIMESTAMP_PATTERN = (
 )
 
 _MICROS_PER_DAY = 86_400_000_000
+_CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS] Z"
+_EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -27,34 +29,18 @@ def parse_timestamp(c: Column | str) -> Column:
 
     Accepts 'yyyy-MM-dd HH:mm:ss' with optional fractional seconds and an
     optional ' +hhmm' offset (converted to UTC), or 'yyyy-MM-dd' (midnight).
-    Impossible dates such as Feb 30 give null.
+    Impossible dates such as Feb 30 give null. The value's shape is checked
+    once, then completed to one canonical form with an explicit offset and
+    parsed by a single strict formatter, so the result never depends on the
+    session time zone.
     """
     s = strip(c)
-    ok = s.rlike(TIMESTAMP_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, TIMESTAMP_PATTERN, i)
-
-    has_time = part(4) != ""
-    hour = F.when(has_time, part(4).try_cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(5).try_cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(6).try_cast("int")).otherwise(F.lit(0))
-    # Keep at most microseconds of the fraction.
-    fraction = F.substring(F.concat(part(7), F.lit(".000000")), 1, 7)
-    seconds = (
-        second.cast("decimal(8,6)")
-        + F.when(part(7) != "", fraction.try_cast("decimal(8,6)")).otherwise(F.lit(0).cast("decimal(8,6)"))
-    ).cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(
-        part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"), hour, minute, seconds
-    )
-    offset_minutes = F.when(
-        part(8) != "",
-        F.when(part(8) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (part(9).try_cast("int") * 60 + part(10).try_cast("int")),
-    ).otherwise(F.lit(0))
-    valid = ok & (second < 60) & (part(10).try_cast("int").isNull() | (part(10).try_cast("int") < 60))
-    return F.when(valid, F.timestamp_add("MINUTE", -offset_minutes, local))
+    n = F.length(s)
+    with_time = F.when(n == 10, F.concat(s, F.lit(" 00:00:00"))).otherwise(s)
+    has_offset = (n > 10) & F.substring(s, -5, 1).isin("+", "-")
+    canonical = F.when(has_offset, with_time).otherwise(F.concat(with_time, F.lit(" +0000")))
+    instant = F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
+    return F.when(s.rlike(TIMESTAMP_PATTERN), F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH_TEXT).cast("timestamp_ntz")))
 
 
 def delivery_days(purchased: Column | str, delivered: Column | str) -> Column:

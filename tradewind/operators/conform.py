@@ -256,12 +256,18 @@ def _convert(df: DataFrame, spec: ColumnSpec) -> tuple[Column, Column]:
     return v, src.isNotNull() & v.isNull()
 
 
+def violation_flag(column: str) -> str:
+    """Name of the boolean column marking a violation of ``column`` after :func:`conform`."""
+    return f"_bad_{column}"
+
+
 def conform(cleaned: DataFrame, table: TableSpec) -> DataFrame:
     """Convert a cleaned table to warehouse types.
 
-    Adds ``_violations``: the names of columns whose non-null value does not
-    fit the warehouse type, precision or length (an empty array when none).
-    Missing columns are filled with typed nulls.
+    Adds one boolean ``_bad_<column>`` per converted column: true when its
+    non-null value does not fit the warehouse type, precision or length.
+    Missing columns are filled with typed nulls. Only plain expressions are
+    used, so the conversion compiles into the scan's generated code.
     """
     df = cleaned
     if table.normalize:
@@ -270,12 +276,12 @@ def conform(cleaned: DataFrame, table: TableSpec) -> DataFrame:
     for spec in table.columns:
         if spec.name not in df.columns:
             values.append(F.lit(None).cast(spec.spark_type).alias(spec.name))
+            flags.append(F.lit(False).alias(violation_flag(spec.name)))
             continue
         v, bad = _convert(df, spec)
         values.append(v.cast(spec.spark_type).alias(spec.name))
-        flags.append(F.when(bad, F.lit(spec.name)))
-    violations = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<string>")
-    return df.select(*values, violations.alias("_violations"))
+        flags.append(bad.alias(violation_flag(spec.name)))
+    return df.select(*values, *flags)
 
 
 @dataclass
@@ -287,25 +293,20 @@ class LoadResult:
     quarantined: DataFrame
 
 
-def row_problems(typed: DataFrame, table: TableSpec) -> Column:
-    """Reasons a conformed row cannot be loaded, as an array of text."""
-    reasons = [
-        F.transform(F.col("_violations"), lambda c: F.concat(F.lit("invalid value: "), c)),
-    ]
+def row_problems(table: TableSpec) -> Column:
+    """Reasons a conformed row cannot be loaded, joined by '; ' ('' when none)."""
+    reasons = [F.when(F.col(violation_flag(c)), F.lit(f"invalid value: {c}")) for c in table.column_names]
     for k in (*table.key, *table.required):
-        reasons.append(F.array(F.when(F.col(k).isNull(), F.lit(f"missing required value: {k}"))))
-    merged = F.flatten(F.array(*reasons))
-    return F.filter(merged, lambda x: x.isNotNull())
+        reasons.append(F.when(F.col(k).isNull(), F.lit(f"missing required value: {k}")))
+    return F.concat_ws("; ", *reasons)
 
 
 def validate_keys(typed: DataFrame, table: TableSpec) -> LoadResult:
     """Split conformed rows into loaded rows and quarantined rows."""
     cols = table.column_names
-    flagged = typed.withColumn("_problems", row_problems(typed, table))
-    bad = flagged.where(F.size("_problems") > 0).select(
-        *cols, F.concat_ws("; ", "_problems").alias("reason")
-    )
-    good = flagged.where(F.size("_problems") == 0).select(*cols)
+    flagged = typed.withColumn("_problems", row_problems(table))
+    bad = flagged.where(F.col("_problems") != "").select(*cols, F.col("_problems").alias("reason"))
+    good = flagged.where(F.col("_problems") == "").select(*cols)
     if not table.key:
         return LoadResult(table, good, bad)
 
@@ -332,11 +333,15 @@ def load_table(cleaned: DataFrame, table: TableSpec) -> LoadResult:
 
 
 def conformance_violations(cleaned: DataFrame, table: TableSpec) -> DataFrame:
-    """Per column of ``table``: rows whose value does not fit the warehouse type."""
+    """Per column of ``table``: rows whose value does not fit the warehouse type.
+
+    One aggregate counts every column's violations in a single pass; the
+    counts are then unpivoted to one row per violating column.
+    """
     typed = conform(cleaned, table)
-    return (
-        typed.select(F.explode("_violations").alias("column_name"))
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("violations"))
-        .select(F.lit(table.name).alias("table_name"), "column_name", "violations")
+    names = table.column_names
+    counts = typed.agg(*[F.count(F.when(F.col(violation_flag(c)), F.lit(1))).alias(c) for c in names])
+    long = counts.unpivot([], names, "column_name", "violations")
+    return long.where(F.col("violations") > 0).select(
+        F.lit(table.name).alias("table_name"), "column_name", F.col("violations").cast("bigint").alias("violations")
     )

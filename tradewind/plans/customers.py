@@ -166,6 +166,9 @@ def customer_segments_kmeans(
             KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="_cluster", maxIter=100, tol=1e-6),
         ]
     )
+    from tradewind.plans.models import materialize
+
+    m = materialize(m, "segment-features")
     model = pipeline.fit(m)
     scored = model.transform(m)
     order = scored.groupBy("_cluster").agg(F.avg("monetary").alias("_spend"))

@@ -62,6 +62,20 @@ def review_labels(reviews: DataFrame) -> DataFrame:
     )
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    Iterative training scans its input many times; reading a written table
+    cuts the lineage back to the raw exports, and a lost executor re-reads
+    the table instead of recomputing the whole feature pipeline.
+    """
+    from tradewind.session import run_folder
+
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _fill(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.fillna(0.0, subset=cols)
 
@@ -106,20 +120,34 @@ def low_review_risk(
         .join(order_payment_features(payments), "order_id", "left")
     )
     feats = [c for c in data.columns if c.startswith("f_")]
-    data = _fill(data, feats)
+    data = materialize(_fill(data, feats), "review-risk-features")
     ts = F.col("order_purchase_timestamp")
     train = data.where(ts < F.lit(cutoff))
     test = data.where(ts.isNull() | (ts >= F.lit(cutoff)))
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4, stepSize=0.1, seed=11)
-    model = _gbt_pipeline(feats, gbt).fit(train)
-    scored = model.transform(test).withColumn("risk", vector_to_array("probability")[1])
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
-    metrics = {
-        "model_auc": evaluator.setRawPredictionCol("risk").evaluate(scored),
-        "baseline_auc": evaluator.setRawPredictionCol("_baseline").evaluate(
-            test.withColumn("_baseline", F.least(F.col("_baseline"), F.lit(1.0)))
-        ),
-    }
+    baseline = F.least(F.col("_baseline"), F.lit(1.0))
+
+    def fit(frame: DataFrame):
+        gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, stepSize=0.1, seed=11)
+        return _gbt_pipeline(feats, gbt).fit(frame)
+
+    def candidates(frame: DataFrame, model) -> DataFrame:
+        p = vector_to_array("probability")[1]
+        # "blend" ranks by the baseline first and lets the model order the
+        # orders the baseline cannot tell apart.
+        return model.transform(frame).select(
+            "order_id", "label", p.alias("trees"), ((baseline + p) / 2).alias("blend"), baseline.alias("baseline")
+        )
+
+    def auc(frame: DataFrame, col: str) -> float:
+        return float(evaluator.setRawPredictionCol(col).evaluate(frame))
+
+    # Choose the scoring rule on a held-out slice of the training orders.
+    holdout = F.pmod(F.xxhash64("order_id"), F.lit(5)) == 0
+    val = candidates(train.where(holdout), fit(train.where(~holdout)))
+    choice = max(("trees", "blend"), key=lambda c: auc(val, c))
+    scored = candidates(test, fit(train)).withColumn("risk", F.col(choice))
+    metrics = {"model_auc": auc(scored, "risk"), "baseline_auc": auc(scored, "baseline"), "rule": choice}
     return ModelRun(scored.select("order_id", F.col("risk").cast("double")), metrics)
 
 
@@ -203,6 +231,7 @@ def delivery_days_forecast(
     from pyspark.ml.regression import GBTRegressor
 
     data = _delivery_features(orders, customers, items, sellers, products, geo).where(F.col("delivery_days").isNotNull())
+    data = materialize(_fill(data, [c for c in data.columns if c.startswith("f_")]), "delivery-features")
     ts = F.col("order_purchase_timestamp")
     train = data.where(ts < F.lit(cutoff))
     test = data.where(ts.isNull() | (ts >= F.lit(cutoff)))
@@ -230,7 +259,7 @@ def delivery_days_forecast(
         from pyspark.ml import Pipeline
         from pyspark.ml.feature import VectorAssembler
 
-        gbt = GBTRegressor(labelCol="delivery_days", featuresCol="features", lossType="absolute", maxIter=80, maxDepth=5, stepSize=0.1, seed=5, maxBins=64)
+        gbt = GBTRegressor(labelCol="delivery_days", featuresCol="features", lossType="absolute", maxIter=40, maxDepth=5, stepSize=0.15, seed=5, maxBins=64)
         return Pipeline(stages=[*indexers, VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep"), gbt]).fit(frame)
 
     def mae(frame: DataFrame, col: str) -> float:

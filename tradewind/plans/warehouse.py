@@ -125,6 +125,27 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """File names directly inside ``folder`` (empty when it does not exist)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def commit_version(spark: SparkSession, folder: str, version: int, payload: dict) -> None:
+    """Commit an immutable, numbered state record (never overwritten)."""
+    write_text_atomically(spark, f"{folder}/v{version:012d}.json", json.dumps(payload))
+
+
+def latest_version(spark: SparkSession, folder: str) -> dict | None:
+    """The committed state record with the highest number, if any."""
+    names = sorted(n for n in list_names(spark, folder) if n.startswith("v") and n.endswith(".json"))
+    if not names:
+        return None
+    return json.loads(read_text(spark, f"{folder}/{names[-1]}"))
+
+
 def manifest_entry(spark: SparkSession, out_dir: str, table: str) -> dict | None:
     text = read_text(spark, f"{out_dir}/_manifest/{table}.json")
     return None if text is None else json.loads(text)

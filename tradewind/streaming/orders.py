@@ -24,7 +24,7 @@ from tradewind.operators.cleaning import clean_orders
 from tradewind.operators.conform import WAREHOUSE, conform
 from tradewind.operators.merge import ORDER_COLUMNS, best_rows, split_resolved
 from tradewind.plans.reports import FUNNEL_STAGES
-from tradewind.plans.warehouse import manifest_entry, write_text_atomically
+from tradewind.plans.warehouse import commit_version, latest_version
 from tradewind.sources.raw import RAW_COLUMNS
 
 RAW_ORDER_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_COLUMNS["shop_orders"]])
@@ -131,7 +131,7 @@ def _normalised_orders(rows: DataFrame) -> DataFrame:
 
 def _ingest_sink(spark: SparkSession, out_dir: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        state = manifest_entry(spark, out_dir, "orders_state")
+        state = latest_version(spark, f"{out_dir}/_state")
         if state is not None and state["batch_id"] >= batch_id:
             return  # this batch was committed before a restart
         incoming = _normalised_orders(batch)
@@ -139,9 +139,7 @@ def _ingest_sink(spark: SparkSession, out_dir: str):
             incoming = incoming.unionByName(spark.read.parquet(state["path"]))
         path = f"{out_dir}/state/batch-{batch_id}"
         best_rows(incoming).write.mode("overwrite").parquet(path)
-        write_text_atomically(
-            spark, f"{out_dir}/_manifest/orders_state.json", json.dumps({"batch_id": batch_id, "path": path})
-        )
+        commit_version(spark, f"{out_dir}/_state", batch_id, {"batch_id": batch_id, "path": path})
 
     return sink
 
@@ -160,7 +158,7 @@ def run_order_ingest(spark: SparkSession, landing_dir: str, out_dir: str, once:
 
 def order_ingest_result(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(current orders, quarantined orders) from the committed ingest state."""
-    state = manifest_entry(spark, out_dir, "orders_state")
+    state = latest_version(spark, f"{out_dir}/_state")
     if state is None:
         empty = spark.createDataFrame([], WAREHOUSE["fact_orders"].ddl())
         return empty, empty.withColumn("reason", F.lit(None).cast("string"))
@@ -174,7 +172,7 @@ def order_ingest_result(spark: SparkSession, out_dir: str) -> tuple[DataFrame, D
 
 def _late_counts_sink(spark: SparkSession, out_dir: str, lateness_days: int):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        state = manifest_entry(spark, out_dir, "daily_state")
+        state = latest_version(spark, f"{out_dir}/_state")
         if state is not None and state["batch_id"] >= batch_id:
             return
         rows = batch.select(
@@ -199,10 +197,8 @@ def _late_counts_sink(spark: SparkSession, out_dir: str, lateness_days: int):
             if watermark is None or candidate.isoformat(sep=" ") > watermark:
                 watermark = candidate.isoformat(sep=" ")
         batches = (state["batches"] if state else []) + [base]
-        write_text_atomically(
-            spark,
-            f"{out_dir}/_manifest/daily_state.json",
-            json.dumps({"batch_id": batch_id, "watermark": watermark, "batches": batches}),
+        commit_version(
+            spark, f"{out_dir}/_state", batch_id, {"batch_id": batch_id, "watermark": watermark, "batches": batches}
         )
 
     return sink
@@ -221,7 +217,7 @@ def run_late_order_counts(spark: SparkSession, landing_dir: str, out_dir: str, l
 
 def late_order_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per purchase day: counted orders, whether the day is closed, and rows set aside late."""
-    state = manifest_entry(spark, out_dir, "daily_state")
+    state = latest_version(spark, f"{out_dir}/_state")
     if state is None:
         return spark.createDataFrame([], "purchase_date date, orders bigint, closed boolean, late_rows bigint")
     counts = spark.read.parquet(*[f"{b}/counts" for b in state["batches"]])

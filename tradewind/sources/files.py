@@ -9,6 +9,7 @@ writers produce many part files (one per task) that read back in parallel.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Options shared by reader and writer: RFC-4180 quoting with doubled quotes.
@@ -20,29 +21,32 @@ _CSV_COMMON = {
 }
 _CSV_WRITE = {
     **_CSV_COMMON,
-    "quoteAll": "true",
     "emptyValue": '""',
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
 }
+# A quoted empty field reads as this marker, which is turned back into ''
+# after the scan; an unquoted empty field reads as null.
+_EMPTY_MARKER = "\u0000empty\u0000"
 _CSV_READ = {
     **_CSV_COMMON,
     "multiLine": "true",
     "mode": "FAILFAST",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": _EMPTY_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headered, fully quoted CSV part files.
+    """Overwrite ``path`` with headered CSV part files.
 
-    Every non-null value is quoted, so an empty string is written as ``""``
-    and a null as an empty field; the two stay apart on read.
+    An empty string is written as ``""`` and a null as an empty field, so
+    the two stay apart on read; values with delimiters, quotes or line
+    breaks are quoted with doubled quotes.
     """
     df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
 
@@ -55,8 +59,10 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None, m
     """
     opts = dict(_CSV_READ)
     opts["multiLine"] = "true" if multiline else "false"
-    reader = spark.read.options(**opts)
+    text = spark.read.options(**opts).csv(path)
+    text = text.select(
+        *[F.when(text[c] == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(text[c]).alias(c) for c in text.columns]
+    )
     if schema is None:
-        return reader.csv(path)
-    text = reader.csv(path)
+        return text
     return text.select(*[text[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

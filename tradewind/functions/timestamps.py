@@ -62,7 +62,7 @@ def hour_of_day(ts: Column | str) -> Column:
 def year_month(ts: Column | str) -> Column:
     """'yyyy-MM' of a wall-clock timestamp."""
     t = col_of(ts)
-    return F.format_string("%04d-%02d", F.year(t), F.month(t))
+    return F.when(t.isNotNull(), F.format_string("%04d-%02d", F.year(t), F.month(t)))
 
 
 def calendar_days(start: Column | str, end: Column | str) -> Column:

@@ -3,10 +3,16 @@
 ``Window.orderBy`` with no partition key sorts every row in one task. These
 operators keep the work spread over the cluster:
 
-* :func:`global_rank` range-partitions by the ranked value (equal values
-  always land in the same range), ranks inside each range, and adds the
-  number of rows in the ranges before it. Only one row per range partition
-  (a bounded, tiny table) is broadcast.
+* :func:`rank_lookup` turns a column into a (value, rank) table. It first
+  counts rows per distinct value, which Spark pre-aggregates on the map side,
+  so a value held by a third of all rows is one row per task. The distinct
+  values are range-partitioned (each occurs once, so the ranges stay
+  balanced); a running sum within each range plus the totals of the ranges
+  before it gives the number of rows with a strictly better value. Only one
+  row per range partition (a bounded, tiny table) is broadcast.
+* :func:`global_rank` joins that lookup back on the value. The lookup has one
+  row per distinct value; adaptive execution broadcasts it when it is small
+  and otherwise splits a skewed value's partition of the ranked side.
 * :func:`top_k_per_group` ranks first inside (group, salt) buckets and keeps
   each bucket's top k, then ranks the survivors per group. Any row whose
   group rank is at most k survives its bucket, and so do all rows above it,
@@ -20,37 +26,64 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_rank(
+def rank_lookup(
     df: DataFrame,
     value: str,
     rank_col: str,
     descending: bool = True,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``rank_col`` = 1 + number of rows with a strictly better ``value``.
+    """One row per distinct ``value`` (nulls included) with its SQL ``RANK``.
 
-    Ties share a rank and the next rank is skipped (SQL ``RANK``). Rows with
-    a null value rank after all others.
+    The rank is 1 + the number of rows of ``df`` with a strictly better value;
+    rows with a null value rank after all others.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
-    ranged = df.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id())
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_range_rows"))
-    before = F.coalesce(
+    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
+    ranged = hist.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id())
+    sizes = ranged.groupBy("_range").agg(F.sum("_rows").alias("_range_rows"))
+    earlier_ranges = F.coalesce(
         F.sum("_range_rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),
     )
-    offsets = sizes.select("_range", before.alias("_offset"))
-    within = F.rank().over(Window.partitionBy("_range").orderBy(order))
-    ranked = ranged.withColumn("_local_rank", within)
+    offsets = sizes.select("_range", earlier_ranges.alias("_offset"))
+    earlier_values = F.coalesce(
+        F.sum("_rows").over(
+            Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        F.lit(0),
+    )
     # ``offsets`` has one row per range partition: a bounded broadcast.
-    out = ranked.join(F.broadcast(offsets), "_range")
-    return out.withColumn(rank_col, (F.col("_offset") + F.col("_local_rank")).cast("int")).drop(
-        "_range", "_local_rank", "_offset"
+    return (
+        ranged.withColumn("_within", earlier_values)
+        .join(F.broadcast(offsets), "_range")
+        .select(value, (F.col("_offset") + F.col("_within") + 1).cast("int").alias(rank_col))
     )
 
 
+def global_rank(
+    df: DataFrame,
+    value: str,
+    rank_col: str,
+    descending: bool = True,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``rank_col`` = 1 + number of rows with a strictly better ``value``.
+
+    Ties share a rank and the next rank is skipped (SQL ``RANK``). Rows with
+    a null value rank after all others.
+    """
+    return join_rank(df, rank_lookup(df, value, rank_col, descending, partitions), value)
+
+
+def join_rank(df: DataFrame, lookup: DataFrame, value: str) -> DataFrame:
+    """Attach a :func:`rank_lookup` table to ``df`` by value, nulls matching nulls."""
+    keyed = lookup.withColumnRenamed(value, "_rank_value")
+    return df.join(keyed, df[value].eqNullSafe(keyed["_rank_value"])).drop("_rank_value")
+
+
 def top_k_per_group(
     df: DataFrame,
     group_cols: list[str],

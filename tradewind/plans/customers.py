@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.numbers import percent_of
 from tradewind.functions.timestamps import delivery_days, months_between_calendar, year_month
-from tradewind.operators.ranking import global_rank
+from tradewind.operators.ranking import global_rank, join_rank, rank_lookup
 from tradewind.plans.sales import payments_per_order
 
 DEC = "decimal(20,2)"
@@ -107,15 +107,18 @@ def customer_rfm_scores(orders: DataFrame, customers: DataFrame, payments: DataF
     """Recency, frequency and monetary scores 1..5 for every person with an order.
 
     A score is 1 + floor(5 * (people with a strictly worse value) / people);
-    the counts come from whole-table ranks computed without a single-task
-    window.
+    the counts come from value histograms, so a value shared by most people
+    (one order each) costs one row per task rather than one hot task.
     """
     m = rfm_measures(orders, customers, payments)
     n = m.agg(F.count(F.lit(1)).alias("_people"))
-    # Rank descending by recency: rank - 1 people have strictly larger recency.
-    m = global_rank(m, "recency_days", "_r_rank", descending=True)
-    m = global_rank(m, "orders", "_f_rank", descending=False)
-    m = global_rank(m, "monetary", "_m_rank", descending=False)
+    # All three lookups come from the same measures, so each counts the same
+    # people. Rank descending by recency: rank - 1 people have strictly
+    # larger recency.
+    r = rank_lookup(m, "recency_days", "_r_rank", descending=True)
+    f = rank_lookup(m, "orders", "_f_rank", descending=False)
+    mo = rank_lookup(m, "monetary", "_m_rank", descending=False)
+    m = join_rank(join_rank(join_rank(m, r, "recency_days"), f, "orders"), mo, "monetary")
 
     def score(rank_col: str):
         return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank_col) - 1) / F.col("_people"))).cast("int")

@@ -230,6 +230,10 @@ def _convert(df: DataFrame, spec: ColumnSpec) -> tuple[Column, Column]:
     """Return (converted value, violation flag) for one column of ``df``."""
     src = F.col(spec.name)
     src_type = df.schema[spec.name].dataType.typeName()
+    if spec.kind != "text" and df.schema[spec.name].dataType.simpleString() == spec.spark_type:
+        # Already the warehouse type (a cleaner parsed it): nothing to convert
+        # or flag, so the parsing expression is not repeated in the checks.
+        return src, F.lit(False)
     if spec.kind == "text":
         v = missing_to_null(src) if src_type == "string" else src.cast("string")
         bad = F.lit(False) if spec.max_len is None else F.coalesce(F.length(v) > spec.max_len, F.lit(False))

@@ -110,7 +110,12 @@ def customer_rfm_scores(orders: DataFrame, customers: DataFrame, payments: DataF
     the counts come from value histograms, so a value shared by most people
     (one order each) costs one row per task rather than one hot task.
     """
-    m = rfm_measures(orders, customers, payments)
+    from tradewind.plans.models import materialize
+
+    # Written once: the three range partitions below each sample their input,
+    # and the later joins read it again, so none of them recomputes the
+    # per-person aggregate from the order and payment facts.
+    m = materialize(rfm_measures(orders, customers, payments), "rfm-measures")
     n = m.agg(F.count(F.lit(1)).alias("_people"))
     # All three lookups come from the same measures, so each counts the same
     # people. Rank descending by recency: rank - 1 people have strictly

@@ -63,6 +63,8 @@ def test_clean_free_text(spark):
         ("2017-11-15 12:35:21 -0300", dt.datetime(2017, 11, 15, 15, 35, 21)),
         (" 2017-10-10 08:16:56.000000 ", dt.datetime(2017, 10, 10, 8, 16, 56)),
         ("2017-10-10 08:16:56.5", dt.datetime(2017, 10, 10, 8, 16, 56, 500000)),
+        ("2017-10-10 08:16:56.123456789 +0100", dt.datetime(2017, 10, 10, 7, 16, 56, 123456)),
+        ("2017-10-10 24:00:00", None),
         ("2020-02-30 01:00:00", None),
         ("junk", None),
         ("0000-00-00 00:00:00", None),

@@ -20,27 +20,30 @@ TIMESTAMP_PATTERN = (
 )
 
 _MICROS_PER_DAY = 86_400_000_000
-_CANONICAL_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS] Z"
-_EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def parse_timestamp(c: Column | str) -> Column:
     """Parse export text into a UTC ``timestamp_ntz``; anything else is null.
 
-    Accepts 'yyyy-MM-dd HH:mm:ss' with optional fractional seconds and an
-    optional ' +hhmm' offset (converted to UTC), or 'yyyy-MM-dd' (midnight).
-    Impossible dates such as Feb 30 give null. The value's shape is checked
-    once, then completed to one canonical form with an explicit offset and
-    parsed by a single strict formatter, so the result never depends on the
-    session time zone.
+    Accepts 'yyyy-MM-dd HH:mm:ss' with optional fractional seconds (cut to
+    microseconds) and an optional ' +hhmm' offset (converted to UTC), or
+    'yyyy-MM-dd' (midnight). Impossible dates such as Feb 30 give null. The
+    value's shape is checked once by the pattern; the wall-clock part is then
+    read by Spark's built-in cast to ``timestamp_ntz`` and the offset applied
+    as minute arithmetic, so the result never depends on the session time
+    zone and no date formatter runs per row.
     """
     s = strip(c)
     n = F.length(s)
-    with_time = F.when(n == 10, F.concat(s, F.lit(" 00:00:00"))).otherwise(s)
-    has_offset = (n > 10) & F.substring(s, -5, 1).isin("+", "-")
-    canonical = F.when(has_offset, with_time).otherwise(F.concat(with_time, F.lit(" +0000")))
-    instant = F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
-    return F.when(s.rlike(TIMESTAMP_PATTERN), F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH_TEXT).cast("timestamp_ntz")))
+    has_offset = (n > 19) & F.substring(s, -5, 1).isin("+", "-")
+    wall = F.when(has_offset, s.substr(F.lit(1), n - 6)).otherwise(s)
+    sign = F.when(F.substring(s, -5, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = F.when(
+        has_offset,
+        sign * (F.substring(s, -4, 2).cast("int") * 60 + F.substring(s, -2, 2).cast("int")),
+    ).otherwise(F.lit(0))
+    local = wall.try_cast("timestamp_ntz")
+    return F.when(s.rlike(TIMESTAMP_PATTERN), F.timestamp_add("MINUTE", -offset_minutes, local))
 
 
 def delivery_days(purchased: Column | str, delivered: Column | str) -> Column:

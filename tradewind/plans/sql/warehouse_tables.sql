@@ -128,3 +128,77 @@ fact_payments AS (
       AND (payment_type IS NULL OR length(payment_type) <= 50)
       AND (value_double IS NULL OR (payment_value IS NOT NULL AND NOT isnan(value_double)))
 )
+,
+-- Loaded order lines: ids normalised, shipping limit parsed like the order
+-- times, negative or missing prices dropped, prices in cents.
+items_text AS (
+    SELECT l.order_item_id, l.price AS price_double, l.freight_value AS freight_double,
+        trim(l.shipping_limit_date, ws.chars) AS s,
+        nullif(nullif(lower(trim(l.order_id, ws.chars)), ''), 'nan') AS n_order,
+        nullif(nullif(lower(trim(l.product_id, ws.chars)), ''), 'nan') AS n_product,
+        nullif(nullif(lower(trim(l.seller_id, ws.chars)), ''), 'nan') AS n_seller
+    FROM order_lines l, ws
+    WHERE l.price >= 0
+),
+items_typed AS (
+    SELECT
+        CASE WHEN n_order IN (SELECT unnest(t) FROM tokens) THEN NULL ELSE n_order END AS order_id,
+        order_item_id,
+        CASE WHEN n_product IN (SELECT unnest(t) FROM tokens) THEN NULL ELSE n_product END AS product_id,
+        CASE WHEN n_seller IN (SELECT unnest(t) FROM tokens) THEN NULL ELSE n_seller END AS seller_id,
+        CASE WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?( [+-][0-9]{4})?)?')
+        THEN try_strptime(CASE WHEN length(s) = 10 THEN s || ' 00:00:00' ELSE substr(s, 1, 19) END, '%Y-%m-%d %H:%M:%S')
+            + to_microseconds(CASE WHEN s LIKE '%.%'
+                THEN CAST(rpad(substr(regexp_extract(s, '\.([0-9]+)', 1), 1, 6), 6, '0') AS BIGINT) ELSE 0 END)
+            - to_minutes(CASE WHEN length(s) > 10 AND substr(s, -5, 1) IN ('+', '-')
+                THEN (CASE WHEN substr(s, -5, 1) = '-' THEN -1 ELSE 1 END)
+                     * (CAST(substr(s, -4, 2) AS BIGINT) * 60 + CAST(substr(s, -2, 2) AS BIGINT))
+                ELSE 0 END)
+        END AS shipping_limit_date,
+        price_double, freight_double,
+        TRY_CAST(CAST(price_double AS VARCHAR) AS DECIMAL(10, 2)) AS price,
+        TRY_CAST(CAST(freight_double AS VARCHAR) AS DECIMAL(10, 2)) AS freight_value
+    FROM items_text
+),
+items_valid AS (
+    SELECT DISTINCT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value
+    FROM items_typed
+    WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL AND length(order_id) <= 50
+      AND (product_id IS NULL OR length(product_id) <= 50)
+      AND (seller_id IS NULL OR length(seller_id) <= 50)
+      AND (price_double IS NULL OR (price IS NOT NULL AND NOT isnan(price_double)))
+      AND (freight_double IS NULL OR (freight_value IS NOT NULL AND NOT isnan(freight_double)))
+),
+fact_order_items AS (
+    SELECT * FROM items_valid QUALIFY count(*) OVER (PARTITION BY order_id, order_item_id) = 1
+),
+-- Loaded sellers, under the same rules as the customers.
+sellers_typed AS (
+    SELECT
+        CASE WHEN n_id IN (SELECT unnest(t) FROM tokens) THEN NULL ELSE n_id END AS seller_id,
+        CASE WHEN n_zip IN (SELECT unnest(t) FROM tokens) THEN NULL ELSE n_zip END AS zip_text,
+        CASE WHEN n_city IN (SELECT unnest(t) FROM tokens) THEN NULL ELSE n_city END AS seller_city,
+        CASE WHEN n_state IN (SELECT unnest(t) FROM tokens) THEN NULL ELSE n_state END AS seller_state
+    FROM (
+        SELECT
+            nullif(nullif(lower(trim(seller_id, ws.chars)), ''), 'nan') AS n_id,
+            nullif(nullif(lower(trim(seller_zip_code_prefix, ws.chars)), ''), 'nan') AS n_zip,
+            nullif(nullif(lower(trim(seller_city, ws.chars)), ''), 'nan') AS n_city,
+            nullif(nullif(lower(trim(seller_state, ws.chars)), ''), 'nan') AS n_state
+        FROM merchants, ws
+    )
+),
+sellers_valid AS (
+    SELECT DISTINCT seller_id,
+        CASE WHEN regexp_full_match(zip_text, '[0-9]+(\.0)?') THEN TRY_CAST(TRY_CAST(zip_text AS DECIMAL(38, 1)) AS INTEGER) END AS seller_zip_code_prefix,
+        seller_city, seller_state
+    FROM sellers_typed
+    WHERE seller_id IS NOT NULL AND length(seller_id) <= 50
+      AND (zip_text IS NULL OR (regexp_full_match(zip_text, '[0-9]+(\.0)?')
+           AND TRY_CAST(TRY_CAST(zip_text AS DECIMAL(38, 1)) AS INTEGER) IS NOT NULL))
+      AND (seller_city IS NULL OR length(seller_city) <= 100)
+      AND (seller_state IS NULL OR length(seller_state) <= 5)
+),
+dim_sellers AS (
+    SELECT * FROM sellers_valid QUALIFY count(*) OVER (PARTITION BY seller_id) = 1
+)

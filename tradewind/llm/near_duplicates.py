@@ -7,9 +7,9 @@ darts looked at is the same for every document, however long it is. Two document
 a coordinate with the probability of their weighted Jaccard similarity.
 
 Documents that agree on a whole band of coordinates meet in a bucket. There each
-one is compared with the bucket's hub only, in full, so that a bucket of any size
-gives as many pairs as it has members. Rounds with new hubs go on between groups
-that still share a bucket, until a round links nothing.
+one is compared in full with the bucket's hub, so that a bucket of any size gives
+as many pairs as it has members. Where some don't resemble the hub, the best of them
+becomes the next one, HUBS times at most for each of the 24 buckets of a document.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from tradewind.llm.common import read_table, written
 from tradewind.llm.shingles import SIMILARITY, ShingleHasher, mixed
 
-BANDS, ROWS = 24, 4  # a pair of similarity 0.8 misses every band three times in a million
+BANDS, ROWS = 24, 5  # a pair of similarity 0.8 misses every band seven times in 100,000
 COORDINATES = BANDS * ROWS
+HUBS = 3
+FILTER_BITS = 2**24  # fixed, so that the filter can be sent to every task: 2 MB
 
 
 def dart_signatures(
@@ -114,18 +116,38 @@ def sketches(documents: DataFrame) -> DataFrame:
     )
 
 
-def shingle_sets(documents: DataFrame) -> DataFrame:
-    """(id, shingles): the distinct shingle hashes of every document."""
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit map of hashed ``id`` values: rows it doesn't know are certainly not among them."""
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    words = ids.groupBy(F.floor(place / 32).alias("word")).agg(
+        F.bit_or(F.pow(F.lit(2), place % 32).cast("long")).alias("bits")
+    )
+    found = words.toPandas()  # FILTER_BITS / 32 rows at most
+    out = np.zeros(FILTER_BITS // 32, dtype=np.int64)
+    out[found["word"]] = found["bits"]
+    return out
+
+
+def shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, shingles): the distinct shingle hashes of the documents listed in ``ids``.
+
+    A bit map drops most other texts before any is shuffled or hashed.
+    """
+    known = documents.sparkSession.sparkContext.broadcast(id_filter(ids))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = ShingleHasher()
         for batch in batches:
+            place = batch["place"].to_numpy()
+            batch = batch[(known.value[place // 32] >> (place % 32)) & 1 == 1]
             for at in range(0, len(batch), 1000):
                 rows = batch.iloc[at : at + 1000]
                 sets = [hasher.shingles(hasher.words(t)).view(np.int64) for t in rows["text"]]
                 yield pd.DataFrame({"id": rows["doc_id"], "shingles": sets})
 
-    return documents.select("doc_id", "text").mapInPandas(hashed, "id bigint, shingles array<bigint>")
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS))
+    texts = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", "text", place.alias("place"))
+    return texts.mapInPandas(hashed, "id bigint, shingles array<bigint>").join(ids, "id", "left_semi")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -178,38 +200,25 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     met = written(met.join(shared, "bucket"), "buckets")
     # A text with few changes shares most buckets with the others: it makes the best hub.
     reach = written(met.groupBy("id").agg(F.sum("members").alias("reach")), "reach")
-    sets = written(
-        shingle_sets(documents.join(reach.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")), "shingle-sets"
-    )
+    sets = written(shingle_sets(documents, reach.select("id")), "shingle-sets")
     met = written(met.select("bucket", "id").join(reach, "id"), "members")
-    groups, links, turn = None, None, 0
-    while True:
-        # One text speaks for each group in each bucket; in later rounds other texts become hubs.
-        member = met if groups is None else met.join(groups, "id", "left")
-        component = F.col("id") if groups is None else F.coalesce("component", "id")
-        merit = F.col("reach") if turn == 0 else F.xxhash64("id", F.lit(turn))
-        speakers = (
-            member.groupBy("bucket", component.alias("component"))
-            .agg(F.max(F.struct(merit.alias("merit"), "id")).alias("best"))
-            .select("bucket", "best")
-        )
-        speakers = written(speakers, "speakers")
-        hubs = speakers.groupBy("bucket").agg(F.max("best").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-        pairs = (
-            speakers.join(hubs, "bucket")
-            .filter("best.id != hub.id")
-            .select(F.col("best.id").alias("a"), F.col("hub.id").alias("b"))
-            .distinct()
+    waiting, links = met, None
+    for _ in range(HUBS):
+        hubs = waiting.groupBy("bucket").agg(F.max(F.struct("reach", "id"))["id"].alias("hub"))
+        tried = written(met.join(hubs, "bucket").filter("id != hub").select("bucket", "id", "reach", "hub"), "tried")
+        pairs = tried.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+        similar = written(_similar(pairs, sets, similarity), "similar")
+        links = similar if links is None else links.unionAll(similar)
+        # The next hub comes from those that resemble none so far.
+        like = similar.select(F.col("a").alias("id"), F.col("b").alias("hub"))
+        unlike = tried.join(like, ["id", "hub"], "left_anti").select("bucket", "id", "reach")
+        waiting = written(
+            unlike if waiting is met else unlike.join(waiting.select("bucket", "id"), ["bucket", "id"], "left_semi"),
+            "waiting",
         )
-        new = written(_similar(pairs, sets, similarity), "similar")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionAll(new)
-        groups = written(components(links), "components")
-        turn += 1
+    groups = written(components(links), "components")
     named = drawn.select("doc_id", "print").join(copies, "print")
-    if groups is not None:
-        named = named.join(groups, "id", "left").withColumn("id", F.coalesce("component", "id"))
+    named = named.join(groups, "id", "left").withColumn("id", F.coalesce("component", "id"))
     alone = documents.select("doc_id").filter(F.col("doc_id").isNotNull()).distinct()
     return alone.join(named.select("doc_id", "id").distinct(), "doc_id", "left").select(
         "doc_id", F.coalesce("id", "doc_id").alias("group_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -65,6 +66,12 @@ class WordEncoder:
         return b"".join(map(self._words.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: bytes) -> WordEncoder:
+    """The encoder of this Python process, whose known words serve all of its tasks."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_token_files(documents: DataFrame, tokenizer_json: bytes, path: str, end_id: int = 1) -> None:
     """Encode every text and write the ids to ``path`` in ascending doc_id order.
 
@@ -75,7 +82,7 @@ def write_token_files(documents: DataFrame, tokenizer_json: bytes, path: str, en
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)  # a few MB
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(shared.value)
+        encoder = encoder_of(shared.value)
         end = np.array([end_id], dtype="<u4").tobytes()
         part, segment, first = TaskContext.get().partitionId(), 0, 0
         doc_ids, lengths, texts, held = [], [], [], 0

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,7 @@ class SubwordModel:
     """Tables of a byte-pair model: pieces as characters, how each was merged, and which pairs merge."""
 
     def __init__(self, model_file: bytes) -> None:
+        self.source = model_file
         proto = model_pb2.ModelProto()
         proto.ParseFromString(model_file)
         if proto.trainer_spec.model_type != 2 or proto.normalizer_spec.name != "identity":
@@ -81,6 +83,12 @@ class SubwordModel:
         bigrams = {code[a] << 32 | code[b] for t in rank for a, b in zip(t, t[1:], strict=False)}
         self.bigrams = np.array(sorted(bigrams), dtype=np.uint64)
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, SubwordModel) and self.source == other.source
+
+    def __hash__(self) -> int:
+        return hash(self.source)
+
 
 def _last_merge(piece: str, rank: dict[str, int]) -> tuple[str, str] | None:
     """The two parts that merging makes ``piece`` of at last; None if merging never makes it."""
@@ -269,6 +277,12 @@ class SubwordEncoder:
         return np.array(full, dtype=np.int32).tobytes()
 
 
+@lru_cache(maxsize=1)
+def known_words(model: SubwordModel) -> BatchCache:
+    """The encoded words of this Python process, which serve all of its tasks."""
+    return BatchCache(SubwordEncoder(model).encode_words)
+
+
 def units_of(text: str) -> list[str]:
     """Words with the spaces before them, as the model spells them; no piece spans two."""
     return UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else []
@@ -292,7 +306,7 @@ def subword_ids(text: Column | str, model_file: bytes) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cache = BatchCache(SubwordEncoder(shared.value).encode_words)
+        cache = known_words(shared.value)
         for batch in texts:
             out = []
             for at in range(0, len(batch), 1000):

@@ -48,7 +48,7 @@ class WordEncoder:
     def __init__(self, tokenizer_json: bytes) -> None:
         self._tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self._pieces = BoundedCache(self._piece_ids)
-        self._words = BoundedCache(self._word_ids)
+        self._words = BoundedCache(self._word_ids, limit=1_000_000)
 
     def _piece_ids(self, piece: str) -> bytes:
         if not piece.isascii():

@@ -38,6 +38,7 @@ STEM = 5  # letters of a word that count; inflected forms share them
 NEAR = 5  # words between an insult and a second-person word
 UNSEEN_RATE = 1e-6  # occurrences per word of a stem that clean texts never use
 DISGUISED = re.compile(r"[^\W\d_]+(?:[0-9@$!*]+[^\W\d_]+)+")
+INSIDE = re.compile(r"(?<=[^\W\d_])[0-9@$!*]+(?=[^\W\d_])")  # a quick test whether any spelling is disguised
 DISGUISES = str.maketrans("013457@$!", "oieastasi", "*")
 
 FEATURES = (
@@ -46,11 +47,16 @@ FEATURES = (
 THRESHOLD = 0.3
 
 
+def disguised_words(text: str) -> list[str]:
+    """Words with digits or marks between their letters."""
+    return [m[0] for m in DISGUISED.finditer(text)] if INSIDE.search(text) else []
+
+
 def stems_of(text: str) -> list[str]:
     """The first letters of every word, disguised spellings (``id1ot``) read as plain ones."""
     lower = text.lower()
     words = WORD.findall(lower)
-    words += [m[0].translate(DISGUISES) for m in DISGUISED.finditer(lower)]
+    words += [w.translate(DISGUISES) for w in disguised_words(lower)]
     return [w[:STEM] for w in words]
 
 
@@ -78,7 +84,7 @@ def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
         capitals / size,
         (text.count("!") + text.count("?")) / size,
         marks / size,
-        sum(1 for _ in DISGUISED.finditer(text)) / n,
+        len(disguised_words(text)) / n,
         math.log(n),
     ]
 
@@ -157,7 +163,9 @@ class ToxicityModel:
             scored = self._stages.stages[0].transform(scored.withColumn("features", array_to_vector(values)))
             scored = scored.withColumn("raw_score", vector_to_array("probability")[1])
             scored = self._stages.stages[1].transform(scored)
-            score = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("calibrated")))
+            # The calibration is a step function; a little of the raw score orders rows within a step.
+            calibrated = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("calibrated")))
+            score = 0.99 * calibrated + 0.01 * F.col("raw_score")
         return scored.select("row.*", score.alias(name))
 
 

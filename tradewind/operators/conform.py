@@ -314,17 +314,17 @@ def validate_keys(typed: DataFrame, table: TableSpec) -> LoadResult:
     if not table.key:
         return LoadResult(table, good, bad)
 
+    # Equal rows have equal hashes, so two numbers per key show whether its rows differ.
+    # Rows with an invalid value count too: a key that they contradict isn't loaded.
     keys = list(table.key)
-    rest = [c for c in cols if c not in keys]
-    row = F.struct(*rest)
-    per_key = good.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(row).alias("_lo"),
-        F.max(row).alias("_hi"),
+    row = F.xxhash64(*cols, "_problems")
+    conflicting = (
+        flagged.groupBy(*keys)
+        .agg(F.min(row).alias("_low"), F.max(row).alias("_high"))
+        .where(F.col("_low") != F.col("_high"))
+        .select(*keys)
     )
-    same = F.col("_lo").eqNullSafe(F.col("_hi"))
-    loaded = per_key.where(same).select(*keys, *[F.col(f"_lo.{c}").alias(c) for c in rest]).select(*cols)
-    conflicting = per_key.where(~same).select(*keys)
+    loaded = good.distinct().join(conflicting, keys, "left_anti").select(*cols)
     conflict_rows = good.join(conflicting, keys, "left_semi").select(
         *cols, F.lit("key held by different rows").alias("reason")
     )

@@ -121,8 +121,16 @@ def cascade_delete(
 def cascade_update(
     id_map: DataFrame, customers: DataFrame, orders: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Re-key customers through an (old_id, new_id) map and carry new ids into orders."""
+    """Re-key customers through an (old_id, new_id) map and carry new ids into orders.
+
+    A map that would give two customers one id, or one customer two, is refused.
+    """
     m = id_map.select(F.col("old_id").alias("customer_id"), "new_id").distinct()
+    if not m.groupBy("customer_id").count().where("count > 1").isEmpty():
+        raise ValueError("the id map gives a customer more than one new id")
+    renamed = customers.select("customer_id").distinct().join(m, "customer_id", "left")
+    if not renamed.groupBy(F.coalesce("new_id", "customer_id").alias("id")).count().where("count > 1").isEmpty():
+        raise ValueError("the id map gives several customers the same id")
     new_customers = customers.join(m, "customer_id", "left").select(
         F.coalesce("new_id", "customer_id").alias("customer_id"),
         *[c for c in customers.columns if c != "customer_id"],

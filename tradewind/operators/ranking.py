@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewind.session import run_folder
+
 
 def rank_lookup(
     df: DataFrame,
@@ -42,7 +44,10 @@ def rank_lookup(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
-    ranged = hist.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id())
+    # Written once and read twice: both reads must see the same ranges.
+    path = run_folder(spark, "rank-histogram")
+    hist.repartitionByRange(n, order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     sizes = ranged.groupBy("_range").agg(F.sum("_rows").alias("_range_rows"))
     earlier_ranges = F.coalesce(
         F.sum("_range_rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),

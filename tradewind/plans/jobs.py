@@ -3,7 +3,9 @@
 These are the entry points a scheduler calls. Jobs that produce tables write
 them under the cluster's shared folder (``spark.checkpoint.dir``), in a
 fresh sub-folder per run, and return what was written, read back. Report
-jobs return their result lazily; nothing is collected to the driver.
+jobs return their result lazily; nothing is collected to the driver. The standard
+reports also take the folder of a loaded warehouse, and then read only the stored
+columns that they need.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ from tradewind.sources.raw import RAW_COLUMNS
 log = logging.getLogger(__name__)
 
 
-def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
-    return Warehouse(spark, raw_dir)
+def _wh(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> Warehouse:
+    return Warehouse(spark, raw_dir, stored_dir=warehouse_dir)
 
 
 def _write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -40,54 +42,54 @@ def _write_parquet(df: DataFrame, path: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def peak_purchase_hours(spark: SparkSession, raw_dir: str) -> DataFrame:
+def peak_purchase_hours(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Five busiest purchase hours with their share of all orders."""
-    return reports.peak_purchase_hours(_wh(spark, raw_dir).table("fact_orders"))
+    return reports.peak_purchase_hours(_wh(spark, raw_dir, warehouse_dir).table("fact_orders"))
 
 
-def orders_by_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
+def orders_by_hour(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Order count for every purchase hour, busiest first."""
-    return reports.orders_by_hour(_wh(spark, raw_dir).table("fact_orders"))
+    return reports.orders_by_hour(_wh(spark, raw_dir, warehouse_dir).table("fact_orders"))
 
 
-def order_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+def order_funnel(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Checkout, approved and shipped orders as shares of all orders."""
-    return reports.order_funnel(_wh(spark, raw_dir).table("fact_orders"))
+    return reports.order_funnel(_wh(spark, raw_dir, warehouse_dir).table("fact_orders"))
 
 
-def payment_drop_off(spark: SparkSession, raw_dir: str) -> DataFrame:
+def payment_drop_off(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Orders lost between checkout and payment approval."""
-    return reports.payment_drop_off(_wh(spark, raw_dir).table("fact_orders"))
+    return reports.payment_drop_off(_wh(spark, raw_dir, warehouse_dir).table("fact_orders"))
 
 
-def cancellation_by_wait_bucket(spark: SparkSession, raw_dir: str) -> DataFrame:
+def cancellation_by_wait_bucket(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Cancellation rate by short, medium and long promised waits."""
-    return reports.cancellation_by_wait_bucket(_wh(spark, raw_dir).table("fact_orders"))
+    return reports.cancellation_by_wait_bucket(_wh(spark, raw_dir, warehouse_dir).table("fact_orders"))
 
 
-def cancellation_by_wait_group(spark: SparkSession, raw_dir: str) -> DataFrame:
+def cancellation_by_wait_group(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Cancellation rate for promised waits over 20 days against the rest."""
-    return reports.cancellation_by_wait_group(_wh(spark, raw_dir).table("fact_orders"))
+    return reports.cancellation_by_wait_group(_wh(spark, raw_dir, warehouse_dir).table("fact_orders"))
 
 
-def order_status_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+def order_status_counts(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Orders per status with their share."""
-    return reports.order_status_counts(_wh(spark, raw_dir).table("fact_orders"))
+    return reports.order_status_counts(_wh(spark, raw_dir, warehouse_dir).table("fact_orders"))
 
 
-def _ocp(spark: SparkSession, raw_dir: str):
-    w = _wh(spark, raw_dir)
+def _ocp(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None):
+    w = _wh(spark, raw_dir, warehouse_dir)
     return w.table("fact_orders"), w.table("dim_customers"), w.table("fact_payments")
 
 
-def top_clv_states(spark: SparkSession, raw_dir: str) -> DataFrame:
+def top_clv_states(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Top five states by lifetime value per person (states with over 100 people)."""
-    return reports.top_clv_states(*_ocp(spark, raw_dir))
+    return reports.top_clv_states(*_ocp(spark, raw_dir, warehouse_dir))
 
 
-def clv_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+def clv_by_state(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Lifetime value per person for every state."""
-    return reports.clv_by_state(*_ocp(spark, raw_dir))
+    return reports.clv_by_state(*_ocp(spark, raw_dir, warehouse_dir))
 
 
 def run_all_reports(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -123,7 +123,7 @@ def low_review_risk(
     data = materialize(_fill(data, feats), "review-risk-features")
     ts = F.col("order_purchase_timestamp")
     train = data.where(ts < F.lit(cutoff))
-    test = data.where(ts.isNull() | (ts >= F.lit(cutoff)))
+    test = data.where(ts >= F.lit(cutoff))
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
     baseline = F.least(F.col("_baseline"), F.lit(1.0))
 
@@ -234,7 +234,7 @@ def delivery_days_forecast(
     data = materialize(_fill(data, [c for c in data.columns if c.startswith("f_")]), "delivery-features")
     ts = F.col("order_purchase_timestamp")
     train = data.where(ts < F.lit(cutoff))
-    test = data.where(ts.isNull() | (ts >= F.lit(cutoff)))
+    test = data.where(ts >= F.lit(cutoff))
 
     def medians(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
         per_state = lower_median_by(frame.fillna({"customer_state": "\u0000"}), "customer_state", "delivery_days", "_state_median")

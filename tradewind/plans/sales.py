@@ -160,35 +160,26 @@ def freight_share_by_state(items: DataFrame, orders: DataFrame, customers: DataF
 def product_pair_co_purchase(items: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of different products bought together in at least ``min_orders`` orders.
 
-    Uses Spark's parallel FP-growth over per-order baskets of distinct
-    products: only products in at least ``min_orders`` orders take part, and
-    itemsets are counted from shared prefix trees, so no pair list per order
-    is materialised. Singletons give each product's order count.
+    Products in fewer orders can't be part of such a pair and are dropped first.
+    Each order then gives its pairs once, and Spark counts them map-side.
     """
-    from pyspark.ml.fpm import FPGrowth
-
+    bought = items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    n_orders = items.select("order_id").distinct().count()
+    singles = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
     baskets = (
-        items.where(F.col("product_id").isNotNull())
+        bought.join(singles, "product_id", "left_semi")
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_set("product_id")).alias("products"))
-    )
-    n_orders = baskets.count()
-    schema = (
-        "product_a string, product_b string, orders_together bigint, "
-        "orders_a bigint, orders_b bigint, lift_ratio double"
-    )
-    if n_orders == 0:
-        return items.sparkSession.createDataFrame([], schema)
-    # FP-growth keeps itemsets with count >= ceil(minSupport * n); half an
-    # order below the threshold makes that ceiling exactly ``min_orders``.
-    support = (min_orders - 0.5) / n_orders
-    model = FPGrowth(itemsCol="products", minSupport=support, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("product_id"), F.col("freq").alias("n"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"),
-        F.array_max("items").alias("product_b"),
-        F.col("freq").alias("orders_together"),
+        .where(F.size("products") > 1)
+    )
+    # Each product with those behind it in the sorted basket.
+    firsts = baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+    behind = F.slice("products", F.col("place") + 2, F.size("products"))
+    pairs = (
+        firsts.select("product_a", F.explode(behind).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+        .where(F.col("orders_together") >= min_orders)
     )
     out = pairs.join(
         singles.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a"

@@ -65,14 +65,20 @@ class Warehouse:
         return self._loads[table]
 
     def table(self, table: str) -> DataFrame:
-        """Rows of a warehouse table; an empty typed table when its input is absent."""
+        """Rows of a warehouse table; an error when its input is absent or its load failed.
+
+        With a stored warehouse, only tables that it never loaded are built from the exports.
+        """
         if self.stored_dir is not None:
-            stored = stored_table(self.spark, self.stored_dir, table)
-            if stored is not None:
-                return stored
+            entry = manifest_entry(self.spark, self.stored_dir, table)
+            if entry is not None and entry["path"] is None:
+                raise RuntimeError(f"{table} is not in {self.stored_dir}: its load was {entry['status']}")
+            if entry is not None:
+                return stored_table(self.spark, self.stored_dir, table)
         res = self.load(table)
         if res is None:
-            return self.spark.createDataFrame([], WAREHOUSE[table].ddl())
+            source = cleaning.CLEANERS[WAREHOUSE[table].cleaner][0]
+            raise FileNotFoundError(f"{table} needs {source}, which is absent in {self.raw_dir}")
         return res.loaded
 
 
@@ -147,21 +153,22 @@ def latest_version(spark: SparkSession, folder: str) -> dict | None:
 
 
 def manifest_entry(spark: SparkSession, out_dir: str, table: str) -> dict | None:
-    text = read_text(spark, f"{out_dir}/_manifest/{table}.json")
-    return None if text is None else json.loads(text)
+    """The latest record of a table's load, if any."""
+    attempts = _attempts(spark, out_dir, table)
+    return json.loads(read_text(spark, f"{out_dir}/_manifest/{attempts[-1]}")) if attempts else None
+
+
+def _attempts(spark: SparkSession, out_dir: str, table: str) -> list[str]:
+    """Names of a table's load records, oldest first; records are never overwritten."""
+    names = list_names(spark, f"{out_dir}/_manifest")
+    return sorted(n for n in names if n.startswith(f"{table}.") and n.endswith(".json"))
 
 
 def stored_table(spark: SparkSession, out_dir: str, table: str, quarantine: bool = False) -> DataFrame | None:
-    """A committed warehouse table (or its quarantine) from a load folder."""
+    """A committed warehouse table (or its quarantine) from a load folder; None if it isn't loaded."""
     entry = manifest_entry(spark, out_dir, table)
-    if entry is None:
-        return None
-    path = entry["quarantine_path" if quarantine else "path"]
-    if path is None:
-        spec = WAREHOUSE[table]
-        ddl = spec.ddl() + (", reason string" if quarantine else "")
-        return spark.createDataFrame([], ddl)
-    return spark.read.parquet(path)
+    path = entry and entry["quarantine_path" if quarantine else "path"]
+    return spark.read.parquet(path) if path else None
 
 
 STATUS_SCHEMA = "table_name string, status string, rows bigint, quarantined bigint, orphans bigint"
@@ -179,25 +186,18 @@ class TableOutcome:
 def _write_one(wh: Warehouse, out_dir: str, table: str) -> dict:
     """Write one table and its quarantine to fresh folders; return its manifest entry."""
     spark = wh.spark
-    res = wh.load(table)
-    if res is None:
-        return {"table": table, "status": "skipped", "path": None, "quarantine_path": None, "rows": 0, "quarantined": 0}
+    none = {"table": table, "path": None, "quarantine_path": None, "rows": 0, "quarantined": 0}
     run = uuid.uuid4().hex[:12]
     path = f"{out_dir}/{table}/{run}"
     qpath = f"{out_dir}/_quarantine/{table}/{run}"
     try:
+        res = wh.load(table)
+        if res is None:
+            return {**none, "status": "skipped"}
         res.loaded.write.mode("errorifexists").parquet(path)
         res.quarantined.write.mode("errorifexists").parquet(qpath)
-    except Exception as exc:  # a failed table does not stop the others
-        return {
-            "table": table,
-            "status": "failed",
-            "path": None,
-            "quarantine_path": None,
-            "rows": 0,
-            "quarantined": 0,
-            "error": str(exc).splitlines()[0][:500],
-        }
+    except Exception as exc:  # an unreadable source or a failed write does not stop the others
+        return {**none, "status": "failed", "error": str(exc).strip().splitlines()[0][:500]}
     rows = spark.read.parquet(path).count()
     quarantined = spark.read.parquet(qpath).count()
     return {"table": table, "status": "loaded", "path": path, "quarantine_path": qpath, "rows": rows, "quarantined": quarantined}
@@ -233,21 +233,24 @@ def load_warehouse(
 ) -> DataFrame:
     """Load the nine warehouse tables (dimensions first) into ``out_dir``.
 
-    Tables already committed in ``out_dir`` are kept as they are, so calling
-    this again after a stop resumes the load. Returns one status row per
+    Tables already loaded into ``out_dir`` are kept as they are, so calling this again
+    after a stop resumes the load; failed and skipped tables are tried again. Returns one status row per
     table: status, rows written, quarantined rows and orphan references.
     """
     wh = Warehouse(spark, raw_dir)
     for table in tables or LOAD_ORDER:
-        if manifest_entry(spark, out_dir, table) is not None:
+        entry = manifest_entry(spark, out_dir, table)
+        if entry is not None and entry["status"] == "loaded":
             continue
+        attempt = len(_attempts(spark, out_dir, table))
+        name = f"{table}.retry-{attempt:06d}.json" if attempt else f"{table}.json"
         entry = _write_one(wh, out_dir, table)
-        write_text_atomically(spark, f"{out_dir}/_manifest/{table}.json", json.dumps(entry))
+        write_text_atomically(spark, f"{out_dir}/_manifest/{name}", json.dumps(entry))
     return warehouse_status(spark, out_dir)
 
 
 def resume_warehouse_load(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
-    """Finish a stopped load: only tables without a committed manifest entry are written."""
+    """Finish a stopped load: only tables that are not loaded yet are written."""
     return load_warehouse(spark, raw_dir, out_dir)
 
 

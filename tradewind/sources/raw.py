@@ -7,11 +7,12 @@ Catalyst can prune columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tradewind.sources.files import csv_scan
+
 # Raw source tables and the columns each export carries.
 RAW_COLUMNS: dict[str, tuple[str, ...]] = {
     "shop_orders": (
@@ -110,25 +111,58 @@ RAW_KEYS: dict[str, tuple[str, ...] | None] = {
 }
 
 
+# Numeric columns of the exports, for files that hold text only.
+RAW_NUMBERS: dict[str, dict[str, str]] = {
+    "order_lines": {"order_item_id": "int", "price": "double", "freight_value": "double"},
+    "order_payments": {"payment_sequential": "int", "payment_installments": "int", "payment_value": "double"},
+    "order_reviews": {"review_score": "int"},
+    "products": {
+        "product_name_lenght": "int",
+        "product_description_lenght": "int",
+        "product_photos_qty": "int",
+        "product_weight_g": "double",
+        "product_length_cm": "double",
+        "product_height_cm": "double",
+        "product_width_cm": "double",
+    },
+    "geo_points": {"geolocation_lat": "double", "geolocation_lng": "double"},
+}
+
+
 def table_path(raw_dir: str, name: str) -> str:
     return f"{raw_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """Read one raw table, selecting its export columns in their usual order."""
-    df = spark.read.parquet(table_path(raw_dir, name))
+    """Read one raw table, selecting its export columns in their usual order.
+
+    The export is ``<name>.parquet``, or else ``<name>.csv`` with a header. Text that
+    is no number becomes null in a CSV export's numeric columns.
+    """
+    try:
+        df = spark.read.parquet(table_path(raw_dir, name))
+    except AnalysisException as exc:
+        if not _is_absent(exc):
+            raise
+        df = csv_scan(spark, f"{raw_dir.rstrip('/')}/{name}.csv")
+        numbers = RAW_NUMBERS.get(name, {})
+        df = df.withColumns({c: F.col(c).try_cast(t) for c, t in numbers.items() if c in df.columns})
     cols = [c for c in RAW_COLUMNS.get(name, ()) if c in df.columns]
     return df.select(*cols) if cols else df
 
 
+def _is_absent(exc: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
+
+
 def optional_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame | None:
-    """Read a raw table, or return None when it is absent."""
-    path = table_path(raw_dir, name)
-    if "://" not in path and not os.path.exists(path):
-        return None
+    """Read a raw table, or return None when it is absent.
+
+    Spark resolves the path, so this holds for any file system.
+    """
     try:
         return read_raw(spark, raw_dir, name)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if _is_absent(exc):
             return None
         raise

@@ -314,17 +314,19 @@ def validate_keys(typed: DataFrame, table: TableSpec) -> LoadResult:
     if not table.key:
         return LoadResult(table, good, bad)
 
-    # Equal rows have equal hashes, so two numbers per key show whether its rows differ.
-    # Rows with an invalid value count too: a key that they contradict isn't loaded.
+    # The smallest and the largest row of a key are equal if all its rows are copies. Rows
+    # with an invalid value count too: a key that they contradict isn't loaded.
     keys = list(table.key)
-    row = F.xxhash64(*cols, "_problems")
-    conflicting = (
-        flagged.groupBy(*keys)
-        .agg(F.min(row).alias("_low"), F.max(row).alias("_high"))
-        .where(F.col("_low") != F.col("_high"))
-        .select(*keys)
+    rest = [c for c in cols if c not in keys]
+    row = F.struct("_problems", *rest)
+    per_key = flagged.groupBy(*keys).agg(F.min(row).alias("_low"), F.max(row).alias("_high"))
+    same = F.col("_low").eqNullSafe(F.col("_high"))
+    loaded = (
+        per_key.where(same & (F.col("_low._problems") == ""))
+        .select(*keys, *[F.col(f"_low.{c}").alias(c) for c in rest])
+        .select(*cols)
     )
-    loaded = good.distinct().join(conflicting, keys, "left_anti").select(*cols)
+    conflicting = per_key.where(~same).select(*keys)
     conflict_rows = good.join(conflicting, keys, "left_semi").select(
         *cols, F.lit("key held by different rows").alias("reason")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.numbers import percent_of
-from tradewind.functions.timestamps import year_month
+from tradewind.functions.timestamps import delivery_days, year_month
 from tradewind.operators.ranking import global_rank
 
 DEC = "decimal(20,2)"
@@ -96,6 +96,42 @@ def review_answer_time_by_score(reviews: DataFrame) -> DataFrame:
     )
 
 
+def review_response_rate(reviews: DataFrame) -> DataFrame:
+    """Share of reviews answered within one, three and seven days, per month of review."""
+    waited = F.timestamp_diff("MICROSECOND", F.col("review_creation_date"), F.col("review_answer_timestamp"))
+    limits = {f"within_{n}_day{'s' * (n > 1)}": n * 86_400_000_000 for n in (1, 3, 7)}
+    g = reviews.groupBy(year_month("review_creation_date").alias("review_month")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        *[F.count(F.when(waited <= F.lit(limit), F.lit(1))).alias(name) for name, limit in limits.items()],
+    )
+    return g.select("review_month", "reviews", *[percent_of(name, "reviews").alias(name) for name in limits])
+
+
+def seller_lead_time_by_state(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Days from payment approval to carrier hand-over per seller state.
+
+    An order counts once for each state among its items' sellers.
+    """
+    lead = delivery_days("order_approved_at", "order_delivered_carrier_date")
+    handed = orders.select("order_id", lead.alias("lead_days")).where(F.col("lead_days").isNotNull())
+    states = (
+        seller_orders(items)
+        .join(sellers.select("seller_id", "seller_state"), "seller_id")
+        .select("order_id", "seller_state")
+        .distinct()
+    )
+    return (
+        states.join(handed, "order_id")
+        .groupBy("seller_state")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.avg("lead_days").alias("avg_lead_days"),
+            F.min("lead_days").alias("min_lead_days"),
+            F.max("lead_days").alias("max_lead_days"),
+        )
+    )
+
+
 def seller_orders(items: DataFrame) -> DataFrame:
     """Distinct (seller, order) pairs: an order counts once per seller."""
     return items.select("seller_id", "order_id").distinct()

@@ -421,6 +421,17 @@ def review_answer_time_by_score(spark: SparkSession, raw_dir: str) -> DataFrame:
     return fulfilment.review_answer_time_by_score(_wh(spark, raw_dir).table("fact_reviews"))
 
 
+def review_response_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return fulfilment.review_response_rate(_wh(spark, raw_dir).table("fact_reviews"))
+
+
+def seller_lead_time_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return fulfilment.seller_lead_time_by_state(
+        w.table("fact_orders"), w.table("fact_order_items"), w.table("dim_sellers")
+    )
+
+
 def competitor_discount_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     return catalog.competitor_discount_by_category(_wh(spark, raw_dir).table("competitor_listings"))
 

@@ -82,7 +82,7 @@ def test_upsert_prefers_progress_and_is_order_free(spark):
     for seed in range(3):
         shuffled = rows[:]
         random.Random(seed).shuffle(shuffled)
-        current, quarantined = merge.upsert_orders(spark.createDataFrame(shuffled, ORDERS_DDL))
+        current, quarantined = merge.split_merged(merge.merge_orders(spark.createDataFrame(shuffled, ORDERS_DDL)))
         results.append(
             (
                 sorted((r.order_id, r.order_status) for r in current.collect()),

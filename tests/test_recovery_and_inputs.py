@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tradewind.operators import integrity, ranking
+from tradewind.operators import integrity, merge, ranking
 from tradewind.operators.conform import WAREHOUSE, load_table
 from tradewind.plans import jobs, sales
 from tradewind.plans import warehouse as wh_mod
 from tradewind.session import run_folder
 from tradewind.sources.files import csv_scan, csv_sink
 from tradewind.sources.raw import read_raw
+from tradewind.streaming import orders as streaming
 
 
 def test_report_on_a_missing_folder_fails(spark):
@@ -98,3 +99,48 @@ def test_id_maps_that_merge_customers_are_refused(spark, pairs):
     id_map = spark.createDataFrame(pairs, "old_id string, new_id string")
     with pytest.raises(ValueError):
         integrity.cascade_update(id_map, customers, customers)
+
+
+ORDER_ROW = "order_id string, customer_id string, order_status string, order_purchase_timestamp string, " + (
+    "order_approved_at string, order_delivered_carrier_date string, order_delivered_customer_date string, "
+    "order_estimated_delivery_date string"
+)
+
+
+def _arrive(spark, folder, rows):
+    """Add order rows made up for the test to a landing folder, as one file."""
+    filled = [(*row, *[None] * (8 - len(row))) for row in rows]
+    spark.createDataFrame(filled, ORDER_ROW).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_ingest_in_steps_equals_one_merge(spark):
+    base = run_folder(spark, "ingest-test")
+    batches = [
+        [("A1 ", "c1", " N/A ", "2020-01-01 10:00:00"), (None, "c9", "lost", None), ("b2", "c2", "x", None)],
+        [("a1", "c1", "shipped", "2020-01-01 10:00:00", "2020-01-01 11:00:00"), ("b2", "c2", "y", None)],
+        [("c3", "c3", "n/a", None), (None, "c9", "lost", None)],
+    ]
+    for rows in batches:
+        _arrive(spark, f"{base}/landing", rows)
+        streaming.run_order_ingest(spark, f"{base}/landing", f"{base}/out", buckets=4)
+    current, quarantined = streaming.order_ingest_result(spark, f"{base}/out")
+    assert {(r.order_id, r.order_status) for r in current.collect()} == {("a1", "shipped"), ("c3", "n/a")}
+    assert sorted((r.order_id or "", r.order_status) for r in quarantined.collect()) == [("", "lost"), ("b2", "x"), ("b2", "y")]
+    at_once = merge.merge_orders(merge.order_states(spark.read.parquet(f"{base}/landing")))
+    for stepwise, whole in zip((current, quarantined), merge.split_merged(at_once), strict=True):
+        assert stepwise.exceptAll(whole.select(stepwise.columns)).count() == 0 and stepwise.count() == whole.count()
+
+
+def test_orders_after_their_day_closed_are_not_counted(spark):
+    base = run_folder(spark, "late-test")
+    batches = [
+        [("a", "c", "x", "2020-01-01 10:00:00"), ("a", "c", "y", "2020-01-01 10:00:00"), ("b", "c", "x", "2020-01-09 10:00:00")],
+        [("late", "c", "x", "2020-01-01 12:00:00"), ("a", "c", "z", "2020-01-01 10:00:00"), ("d", "c", "x", "2020-01-08 01:00:00")],
+    ]
+    for rows in batches:
+        _arrive(spark, f"{base}/landing", rows)
+        streaming.run_late_order_counts(spark, f"{base}/landing", f"{base}/out")
+    days = streaming.late_order_counts_result(spark, f"{base}/landing", f"{base}/out").collect()
+    assert sorted((r.purchase_date.day, r.orders, r.closed, r.late_orders) for r in days) == [
+        (1, 1, True, 1), (8, 1, False, 0), (9, 1, False, 0)
+    ]

@@ -2,14 +2,14 @@
 
 Upsert rule: per order, the row with the most fulfilment milestones
 (approval, carrier hand-over, customer delivery) wins; among equal progress
-the latest customer delivery wins (null lowest). Exact repeats are one row;
-different rows that still tie send the order to quarantine. The rule is a
-maximum, so the result does not depend on arrival order and merging the same
-rows twice changes nothing.
-
-The merge is two grouped aggregations with map-side partial aggregation
-(best rank per order, then distinct best rows per order) joined on the key,
-so an order with very many export rows is combined before the shuffle.
+the latest customer delivery wins (null lowest). Exact repeats are one row.
+Different rows that still tie go to quarantine, and so do rows without an
+order id. The rule is a maximum, so the result does not depend on arrival
+order and merging the same rows twice changes nothing.
+
+Repeats collapse before the shuffle. One grouped aggregation then finds each
+order's best progress and how many rows reach it, and a join on the order id
+picks these rows.
 """
 
 from __future__ import annotations
@@ -17,9 +17,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.operators.cleaning import clean_orders, normalize_columns
 from tradewind.operators.conform import WAREHOUSE
 
 ORDER_COLUMNS = WAREHOUSE["fact_orders"].column_names
+MERGED_SCHEMA = WAREHOUSE["fact_orders"].ddl() + ", reason string"
+
+
+def order_states(raw: DataFrame) -> DataFrame:
+    """Raw order rows as typed order states with normalised ids and status."""
+    rows = normalize_columns(clean_orders(raw), ("order_id", "customer_id", "order_status"))
+    return rows.select(*[F.col(c.name).cast(c.spark_type).alias(c.name) for c in WAREHOUSE["fact_orders"].columns])
 
 
 def progress_rank():
@@ -33,39 +41,29 @@ def progress_rank():
     return F.struct(milestones.alias("milestones"), F.col("order_delivered_customer_date").alias("delivered"))
 
 
-def best_rows(rows: DataFrame) -> DataFrame:
-    """Per order, the distinct rows tied for the best progress rank.
+def merge_orders(rows: DataFrame) -> DataFrame:
+    """The current row of each order, and the quarantined rows with a ``reason``.
 
-    Merging more rows later only needs these candidates, not the full
-    history: the best rank of a union is the best of the parts.
+    ``reason`` is null for current rows. Merging more rows later only needs this
+    result, not the full history: the best of a union is the best of the parts.
     """
-    ranked = rows.where(F.col("order_id").isNotNull()).withColumn("_rank", progress_rank())
-    best = ranked.groupBy("order_id").agg(F.max("_rank").alias("_best"))
-    top = ranked.join(best, "order_id").where(F.col("_rank").eqNullSafe(F.col("_best")))
-    return top.select(*ORDER_COLUMNS).distinct()
-
-
-def split_resolved(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Orders with a single best row, and the rows of orders whose best rows differ."""
-    rest = [c for c in ORDER_COLUMNS if c != "order_id"]
-    row = F.struct(*rest)
-    per_order = candidates.groupBy("order_id").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    same = F.col("_lo").eqNullSafe(F.col("_hi"))
-    current = per_order.where(same).select("order_id", *[F.col(f"_lo.{c}").alias(c) for c in rest])
-    tied = per_order.where(~same).select("order_id")
-    quarantined = candidates.join(tied, "order_id", "left_semi").withColumn(
-        "reason", F.lit("different rows tie for the current state")
+    different = rows.select(*ORDER_COLUMNS).distinct()
+    ranked = different.where(F.col("order_id").isNotNull()).withColumn("_rank", progress_rank())
+    best = (
+        ranked.groupBy("order_id", "_rank")
+        .agg(F.count(F.lit(1)).alias("_tied"))
+        .groupBy("order_id")
+        .agg(F.max(F.struct("_rank", "_tied")).alias("_best"))
     )
-    return current.select(*ORDER_COLUMNS), quarantined.select(*ORDER_COLUMNS, "reason")
+    top = ranked.join(best, "order_id").where(F.col("_rank").eqNullSafe(F.col("_best._rank")))
+    tie = F.when(F.col("_best._tied") > 1, F.lit("different rows tie for the current state"))
+    unnamed = different.where(F.col("order_id").isNull()).withColumn("reason", F.lit("missing order_id"))
+    return top.select(*ORDER_COLUMNS, tie.alias("reason")).unionByName(unnamed)
 
 
-def upsert_orders(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Resolve order rows to one current row per order.
-
-    ``rows`` has the fact_orders columns (normalised ids and status).
-    Returns (current orders, quarantined rows with a reason).
-    """
-    return split_resolved(best_rows(rows))
+def split_merged(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(current orders, quarantined rows with a reason) of a merge result."""
+    return merged.where(F.col("reason").isNull()).select(*ORDER_COLUMNS), merged.where(F.col("reason").isNotNull())
 
 
 def append_new_keys(stored: DataFrame, batch: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators import cleaning, integrity, merge
-from tradewind.operators.conform import LOAD_ORDER, WAREHOUSE, conform
+from tradewind.operators.conform import LOAD_ORDER
 from tradewind.plans import approximate, catalog, customers, fulfilment, quality, reports, sales
 from tradewind.plans import warehouse as wh_mod
 from tradewind.plans.warehouse import Warehouse
 from tradewind.session import run_folder
 from tradewind.sources.files import csv_scan, csv_sink
-from tradewind.sources.raw import RAW_COLUMNS
+from tradewind.sources.raw import RAW_COLUMNS, read_raw
 
 log = logging.getLogger(__name__)
 
@@ -225,11 +225,9 @@ def resume_warehouse_load(spark: SparkSession, raw_dir: str, out_dir: str) -> Da
 
 def upsert_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One current row per order from all order export rows, conflicts quarantined."""
-    rows = conform(_wh(spark, raw_dir).cleaned("clean_orders"), WAREHOUSE["fact_orders"]).select(*merge.ORDER_COLUMNS)
-    current, quarantined = merge.upsert_orders(rows)
-    base = run_folder(spark, "upsert-orders")
-    quarantined.write.mode("errorifexists").parquet(f"{base}/_quarantine")
-    return _write_parquet(current, f"{base}/fact_orders")
+    merged = merge.merge_orders(merge.order_states(read_raw(spark, raw_dir, "shop_orders")))
+    current, _ = merge.split_merged(_write_parquet(merged, run_folder(spark, "upsert-orders")))
+    return current
 
 
 def append_orders_batch(stored_path: str, batch: DataFrame, quarantine_path: str) -> DataFrame:

@@ -11,8 +11,7 @@ batch id and committed through a manifest).
 
 from __future__ import annotations
 
-import datetime as dt
-import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,9 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tradewind.functions.text import normalize_text
 from tradewind.functions.timestamps import hour_of_day, parse_timestamp
-from tradewind.operators.cleaning import clean_orders
-from tradewind.operators.conform import WAREHOUSE, conform
-from tradewind.operators.merge import ORDER_COLUMNS, best_rows, split_resolved
+from tradewind.operators.merge import MERGED_SCHEMA, merge_orders, order_states, split_merged
 from tradewind.plans.reports import FUNNEL_STAGES
 from tradewind.plans.warehouse import commit_version, latest_version
 from tradewind.sources.raw import RAW_COLUMNS
@@ -125,44 +122,44 @@ def order_funnel_result(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _normalised_orders(rows: DataFrame) -> DataFrame:
-    return conform(clean_orders(rows), WAREHOUSE["fact_orders"]).select(*ORDER_COLUMNS)
+def _read_buckets(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema(MERGED_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], MERGED_SCHEMA)
 
 
-def _ingest_sink(spark: SparkSession, out_dir: str):
+def _ingest_sink(spark: SparkSession, out_dir: str, buckets: int):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        state = latest_version(spark, f"{out_dir}/_state")
-        if state is not None and state["batch_id"] >= batch_id:
+        state = latest_version(spark, f"{out_dir}/_state") or {"batch_id": -1, "buckets": {}}
+        if state["batch_id"] >= batch_id:
             return  # this batch was committed before a restart
-        incoming = _normalised_orders(batch)
-        if state is not None:
-            incoming = incoming.unionByName(spark.read.parquet(state["path"]))
-        path = f"{out_dir}/state/batch-{batch_id}"
-        best_rows(incoming).write.mode("overwrite").parquet(path)
-        commit_version(spark, f"{out_dir}/_state", batch_id, {"batch_id": batch_id, "path": path})
+        bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+        incoming = order_states(batch)
+        touched = [str(r[0]) for r in incoming.select(bucket).distinct().collect()]  # one number per bucket
+        stored = _read_buckets(spark, [state["buckets"][b] for b in touched if b in state["buckets"]])
+        merged = merge_orders(incoming.unionByName(stored.drop("reason"))).withColumn("bucket", bucket)
+        path = f"{out_dir}/orders/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        paths = state["buckets"] | {b: f"{path}/bucket={b}" for b in touched}
+        commit_version(spark, f"{out_dir}/_state", batch_id, {"batch_id": batch_id, "buckets": paths})
 
     return sink
 
 
-def run_order_ingest(spark: SparkSession, landing_dir: str, out_dir: str, once: bool = True):
+def run_order_ingest(spark: SparkSession, landing_dir: str, out_dir: str, once: bool = True, buckets: int = 64):
     """Merge arriving order rows into the current-state orders table.
 
-    The stored state holds, per order, the distinct rows tied for the best
-    fulfilment progress; each micro-batch merges its rows into that state
-    and commits a new version. Merging is idempotent and order-independent,
-    so a replayed batch changes nothing.
+    The table is divided into ``buckets`` by order id, and a micro-batch rewrites only
+    the buckets that its rows belong to, quarantined rows included. Merging is
+    idempotent and order-independent, so a replayed batch changes nothing. Keep
+    ``buckets`` the same for the life of a table.
     """
-    builder = order_row_stream(spark, landing_dir).writeStream.foreachBatch(_ingest_sink(spark, out_dir))
+    builder = order_row_stream(spark, landing_dir).writeStream.foreachBatch(_ingest_sink(spark, out_dir, buckets))
     return _run(builder, f"{out_dir}/_checkpoint", once)
 
 
 def order_ingest_result(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(current orders, quarantined orders) from the committed ingest state."""
+    """(current orders, quarantined rows) of the committed ingest state."""
     state = latest_version(spark, f"{out_dir}/_state")
-    if state is None:
-        empty = spark.createDataFrame([], WAREHOUSE["fact_orders"].ddl())
-        return empty, empty.withColumn("reason", F.lit(None).cast("string"))
-    return split_resolved(spark.read.parquet(state["path"]))
+    return split_merged(_read_buckets(spark, [*state["buckets"].values()] if state else []))
 
 
 # ---------------------------------------------------------------------------
@@ -170,77 +167,52 @@ def order_ingest_result(spark: SparkSession, out_dir: str) -> tuple[DataFrame, D
 # ---------------------------------------------------------------------------
 
 
-def _late_counts_sink(spark: SparkSession, out_dir: str, lateness_days: int):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        state = latest_version(spark, f"{out_dir}/_state")
-        if state is not None and state["batch_id"] >= batch_id:
-            return
-        rows = batch.select(
-            normalize_text("order_id").alias("order_key"),
-            parse_timestamp("order_purchase_timestamp").alias("ts"),
-        ).where(F.col("ts").isNotNull())
-        watermark = state["watermark"] if state else None
-        if watermark is None:
-            on_time, late = rows, rows.limit(0)
-        else:
-            cut = F.lit(watermark).cast("timestamp_ntz")
-            on_time, late = rows.where(F.col("ts") >= cut), rows.where(F.col("ts") < cut)
-        base = f"{out_dir}/batches/batch-{batch_id}"
-        on_time.groupBy(F.col("ts").cast("date").alias("purchase_date")).agg(
-            F.count(F.lit(1)).alias("orders")
-        ).write.mode("overwrite").parquet(f"{base}/counts")
-        late.write.mode("overwrite").parquet(f"{base}/late")
-        newest = rows.agg(F.max("ts")).first()[0]
-        if newest is not None:
-            candidate = newest - dt.timedelta(days=lateness_days)
-            candidate = candidate.replace(hour=0, minute=0, second=0, microsecond=0)
-            if watermark is None or candidate.isoformat(sep=" ") > watermark:
-                watermark = candidate.isoformat(sep=" ")
-        batches = (state["batches"] if state else []) + [base]
-        commit_version(
-            spark, f"{out_dir}/_state", batch_id, {"batch_id": batch_id, "watermark": watermark, "batches": batches}
-        )
-
-    return sink
+def _order_days(rows: DataFrame) -> DataFrame:
+    """(order_key, day_end) of raw order rows with a purchase time."""
+    day = parse_timestamp("order_purchase_timestamp").cast("date")
+    return rows.select(
+        normalize_text("order_id").alias("order_key"), F.date_add(day, 1).cast("timestamp").alias("day_end")
+    ).where(F.col("order_key").isNotNull() & F.col("day_end").isNotNull())
 
 
 def run_late_order_counts(spark: SparkSession, landing_dir: str, out_dir: str, lateness_days: int = 3, once: bool = True):
-    """Count orders per purchase day; a day closes ``lateness_days`` after the newest purchase seen.
+    """Collect each purchase day's orders until the day closes.
 
-    Rows for a closed day are set aside as late instead of changing its count.
+    The stream's watermark closes a day ``lateness_days`` after the newest day seen. An
+    order that first arrives after that is not counted.
     """
-    builder = order_row_stream(spark, landing_dir).writeStream.foreachBatch(
-        _late_counts_sink(spark, out_dir, lateness_days)
+    orders = _order_days(order_row_stream(spark, landing_dir)).withWatermark("day_end", f"{lateness_days} days")
+    builder = (
+        orders.dropDuplicates(["order_key", "day_end"])
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{out_dir}/counted")
     )
     return _run(builder, f"{out_dir}/_checkpoint", once)
 
 
-def late_order_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per purchase day: counted orders, whether the day is closed, and rows set aside late."""
-    state = latest_version(spark, f"{out_dir}/_state")
-    if state is None:
-        return spark.createDataFrame([], "purchase_date date, orders bigint, closed boolean, late_rows bigint")
-    counts = spark.read.parquet(*[f"{b}/counts" for b in state["batches"]])
-    late = spark.read.parquet(*[f"{b}/late" for b in state["batches"]])
-    per_day = counts.groupBy("purchase_date").agg(F.sum("orders").cast("bigint").alias("orders"))
-    late_per_day = late.groupBy(F.col("ts").cast("date").alias("purchase_date")).agg(
-        F.count(F.lit(1)).alias("late_rows")
+def late_order_counts_result(spark: SparkSession, landing_dir: str, out_dir: str, lateness_days: int = 3) -> DataFrame:
+    """Per purchase day: counted orders, whether the day is closed, and orders that came too late."""
+    counted = spark.read.schema("order_key string, day_end timestamp").parquet(f"{out_dir}/counted")
+    arrived = _order_days(spark.read.schema(RAW_ORDER_SCHEMA).parquet(landing_dir)).distinct()
+    late = arrived.join(counted, ["order_key", "day_end"], "left_anti")
+    per_day = (
+        counted.select("day_end", F.lit(0).alias("late"))
+        .unionAll(late.select("day_end", F.lit(1)))
+        .groupBy("day_end")
+        .agg(F.count_if(F.col("late") == 0).alias("orders"), F.sum("late").alias("late_orders"))
     )
-    wm = state["watermark"]
-    closed = F.col("purchase_date") < F.lit(wm).cast("date") if wm else F.lit(False)
-    return (
-        per_day.join(late_per_day, "purchase_date", "full")
-        .select(
-            "purchase_date",
-            F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
-            closed.alias("closed"),
-            F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
-        )
-        .orderBy("purchase_date")
+    newest = counted.agg((F.max("day_end") - F.expr(f"interval {int(lateness_days)} days")).alias("watermark"))
+    return per_day.join(F.broadcast(newest)).select(  # one row
+        F.date_sub(F.col("day_end").cast("date"), 1).alias("purchase_date"),
+        "orders",
+        (F.col("day_end") <= F.col("watermark")).alias("closed"),
+        "late_orders",
     )
 
 
 __all__ = [
+    "late_order_counts_result",
     "order_funnel_result",
     "order_ingest_result",
     "order_row_stream",

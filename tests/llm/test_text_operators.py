@@ -138,6 +138,18 @@ def test_token_files_hold_the_tokenizers_ids_in_order(spark):
         start += len(ids)
 
 
+def test_latin_texts_are_cut_where_the_tokenizer_cuts():
+    source = tokenizer_file("word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_buffer(source), token_files.WordEncoder(source)
+    bits = ["a", "B", "é", "É", "'", "'s", "'LL", "don't", '"', ".", ",", "1", "23", "½", "ª", "µ", "ß", "×", " ", "\n"]
+    bits += ["\x85", "\xa0", "\xad", "\x00", "\x1c", "<|", "<|ENDOFTEXT|>", "<|endoftext|>", "Σ", "_", "œ"]
+    choose = random.Random(1)
+    for _ in range(3000):
+        text = "".join(choose.choices(bits, k=choose.randint(0, 12)))
+        ids = np.frombuffer(encoder.encode(text), dtype="<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_dialogues_train_each_speaker_once(spark):
     # Chat turns made up for this test.
     turns = [

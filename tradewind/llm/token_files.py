@@ -24,11 +24,34 @@ from tradewind.llm import simple8b
 from tradewind.llm.common import BoundedCache, read_table, tokenizer_file
 from tradewind.session import run_folder
 
-# Latin letters with the marks that may follow them: the tokenizer splits such a text there.
-PLAIN = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,;:!?]*)")
+LETTERS = re.compile(r"[a-z\u00DF-\u00F6\u00F8-\u00FF]+")
 # Byte-level models spell bytes that don't print as characters from 256 on.
 SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 SPELLED = {b: chr(b) for b in SHOWN} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in SHOWN)}
+
+
+def _latin_tables() -> tuple[bytes, bytes, bytes]:
+    """For each Latin-1 byte: its lower case, its kind, and the kinds after which a token starts there.
+
+    The tokenizer splits a text into runs of letters, single digits and runs of marks, but
+    an apostrophe may go with the letters after it. Kinds are bits: 1 letter, 2 mark, 4 digit,
+    8 apostrophe. Other characters have none, so that nothing is cut next to them.
+    """
+    lower, kinds, cuts = bytearray(range(256)), bytearray(256), bytearray(256)
+    for code in range(256):
+        char = chr(code)
+        if char in "\t\n\r":
+            lower[code] = ord(" ")
+        elif LETTERS.fullmatch(char.lower()):
+            lower[code], kinds[code], cuts[code] = ord(char.lower()), 1, 2 | 4
+        elif char in "0123456789":
+            kinds[code], cuts[code] = 4, 1 | 2 | 4 | 8
+        elif 32 < code < 127:
+            kinds[code], cuts[code] = 8 if char == "'" else 2, 1 | 4
+    return bytes(lower), bytes(kinds), bytes(cuts)
+
+
+LOWER, KINDS, CUTS = _latin_tables()
 SEGMENT_IDS = 1_000_000
 
 SEGMENTS = (
@@ -37,33 +60,53 @@ SEGMENTS = (
 )
 
 
+def latin_pieces(text: bytes) -> list[bytes]:
+    """A Latin-1 text in lower case, cut at white space and wherever the tokenizer is sure to cut."""
+    text = text.translate(LOWER)
+    cut = np.frombuffer(text.translate(KINDS), np.uint8)[:-1] & np.frombuffer(text.translate(CUTS), np.uint8)[1:]
+    places = np.flatnonzero(cut)
+    if len(places):
+        spaced = np.full(len(text) + len(places), ord(" "), dtype=np.uint8)
+        kept = np.ones(len(spaced), dtype=bool)
+        kept[places + np.arange(1, len(places) + 1)] = False
+        spaced[kept] = np.frombuffer(text, np.uint8)
+        text = spaced.tobytes()
+    return text.split(b" ")
+
+
 class WordEncoder:
     """Ids of texts by a tokenizer that lower-cases and drops white space.
 
-    No token spans white space, so each word is encoded once and kept. A plain
-    word goes straight to the tokenizer's model, in lower case; any other one
-    through the whole tokenizer.
+    No token spans white space, so each word is encoded once and kept. Latin-1 texts
+    are cut further, so that case and marks don't multiply the words to keep. There a run of letters
+    goes straight to the tokenizer's model, and any other piece through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_json: bytes) -> None:
         self._tokenizer = Tokenizer.from_buffer(tokenizer_json)
-        self._pieces = BoundedCache(self._piece_ids)
-        self._words = BoundedCache(self._word_ids, limit=1_000_000)
+        self._pieces = BoundedCache(self._piece_ids, limit=1_000_000)
+        self._words = BoundedCache(self._word_ids)
 
-    def _piece_ids(self, piece: str) -> bytes:
-        if not piece.isascii():
-            piece = piece.encode().decode("latin-1").translate(SPELLED)
-        return array("I", [token.id for token in self._tokenizer.model.tokenize(piece)]).tobytes()
+    def _piece_ids(self, piece: bytes) -> bytes:
+        text = piece.decode("latin-1")
+        if not LETTERS.fullmatch(text):
+            return self._word_ids(text)
+        if not text.isascii():
+            text = text.encode().decode("latin-1").translate(SPELLED)
+        return array("I", [token.id for token in self._tokenizer.model.tokenize(text)]).tobytes()
 
     def _word_ids(self, word: str) -> bytes:
-        if plain := PLAIN.fullmatch(word):
-            letters, marks = plain.groups()
-            return self._pieces[letters.lower()] + (self._pieces[marks] if marks else b"")
         return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes() if word else b""
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as unsigned 32-bit integers."""
-        return b"".join(map(self._words.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        text = text or ""
+        if "<|" not in text:  # special tokens are spelled in lower case only
+            try:
+                return b"".join(map(self._pieces.__getitem__, latin_pieces(text.encode("latin-1"))))
+            except UnicodeEncodeError:
+                pass
+        return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)

@@ -51,6 +51,16 @@ def test_near_duplicate_groups(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_pairs_in_a_crowd_of_edited_copies_are_linked(spark):
+    rng, texts = random.Random(3), []
+    base = rng.choices(WORDS, k=200)
+    for _ in range(200):  # the copies of a pair resemble each other, but no other copy
+        copy = base[:100] + rng.choices(WORDS, k=20) + base[120:]
+        texts += [" ".join(copy), " ".join(copy[:20] + rng.choices(WORDS, k=17) + copy[37:])]
+    found = near_duplicates.near_duplicate_groups(documents(spark, texts))
+    assert {r.doc_id: r.group_id for r in found.collect()} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_components_join_chains(spark):
     edges = [(i, i + 1) for i in range(1, 12)] + [(30, 20), (20, 30), (31, 20)]
     found = near_duplicates.components(spark.createDataFrame(edges, "a bigint, b bigint"))

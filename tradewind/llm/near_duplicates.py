@@ -10,6 +10,10 @@ Documents that agree on a whole band of coordinates meet in a bucket. There each
 one is compared in full with the bucket's hub, so that a bucket of any size gives
 as many pairs as it has members. Where some don't resemble the hub, the best of them
 becomes the next one, HUBS times at most for each of the 24 buckets of a document.
+
+Members of a bucket that are still in different groups then go through an exact
+similarity join. Two similar texts share one of their rarest shingles, so only
+these are joined, and only pairs of different groups are compared in full.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ BANDS, ROWS = 24, 5  # a pair of similarity 0.8 misses every band seven times in
 COORDINATES = BANDS * ROWS
 HUBS = 3
 FILTER_BITS = 2**24  # fixed, so that the filter can be sent to every task: 2 MB
+COUNTERS = 2**20  # fixed, so that the counts of shingles can be sent to every task: 8 MB
 
 
 def dart_signatures(
@@ -185,6 +190,68 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     ).select("a", "b")
 
 
+def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """(id, size, place, shingle) of the rarest shingles of each set, of which similar sets share one.
+
+    Shingles are ordered by how many sets hold them. Counters are shared by hash,
+    so a count may be too high, which changes the order but not what is found.
+    """
+    counter = F.pmod(F.col("shingle"), F.lit(COUNTERS)).alias("counter")
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy(counter).agg(F.count("*").alias("uses"))
+    found = counts.toPandas()  # COUNTERS rows at most
+    uses = np.zeros(COUNTERS, dtype=np.int64)
+    uses[found["counter"]] = found["uses"]
+    known = sets.sparkSession.sparkContext.broadcast(uses)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            places, kept = [], []
+            for shingles in batch["shingles"]:
+                held = known.value[shingles % COUNTERS]
+                order = np.lexsort((shingles, held))[: len(shingles) - math.ceil(similarity * len(shingles) - 1e-9) + 1]
+                places.append(np.flatnonzero(held[order] > 1))  # what only one set holds joins nothing
+                kept.append(shingles[order[places[-1]]])
+            if kept:
+                out = pd.DataFrame({"id": batch["id"], "size": batch["shingles"].map(len)})
+                out = out.loc[out.index.repeat([len(k) for k in kept])]
+                yield out.assign(place=np.concatenate(places), shingle=np.concatenate(kept))
+
+    return sets.select("id", "shingles").mapInPandas(rarest, "id bigint, size int, place int, shingle bigint")
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(a, b) of similar texts that share a bucket and are in different groups.
+
+    ``members`` (bucket, id) are those not yet compared with each other. In every
+    such pair, one text is outside the bucket's largest group.
+    """
+    placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    main = (
+        placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        .groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("groups"))
+        .filter("groups > 1")
+    )
+    apart = written(
+        placed.join(main, "bucket").groupBy("id", "component").agg(F.max(F.expr("component != main")).alias("outside")),
+        "apart",
+    )
+    sets = written(sets.join(apart.select("id"), "id"), "apart-sets")
+    rare = written(_rare_shingles(sets, similarity).join(apart, "id"), "rare-shingles")
+    a, b = rare.filter("outside").alias("a"), rare.alias("b")
+    # The sets share no more than what follows their first common shingle.
+    least = similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
+    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    pairs = a.join(
+        b,
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.component") != F.col("b.component"))
+        & (~F.col("b.outside") | (F.col("a.id") < F.col("b.id")))
+        & (F.least("a.size", "b.size") >= least)
+        & (rest >= least),
+    )
+    return _similar(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), sets, similarity)
+
+
 def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, group_id) per document; a group's id is its smallest doc_id.
 
@@ -202,13 +269,14 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     reach = written(met.groupBy("id").agg(F.sum("members").alias("reach")), "reach")
     sets = written(shingle_sets(documents, reach.select("id")), "shingle-sets")
     met = written(met.select("bucket", "id").join(reach, "id"), "members")
-    waiting, links = met, None
+    waiting, links, compared = met, None, None
     for _ in range(HUBS):
-        hubs = waiting.groupBy("bucket").agg(F.max(F.struct("reach", "id"))["id"].alias("hub"))
+        hubs = written(waiting.groupBy("bucket").agg(F.max(F.struct("reach", "id"))["id"].alias("hub")), "hubs")
         tried = written(met.join(hubs, "bucket").filter("id != hub").select("bucket", "id", "reach", "hub"), "tried")
         pairs = tried.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
         similar = written(_similar(pairs, sets, similarity), "similar")
         links = similar if links is None else links.unionAll(similar)
+        compared = hubs if compared is None else compared.unionAll(hubs)
         # The next hub comes from those that resemble none so far.
         like = similar.select(F.col("a").alias("id"), F.col("b").alias("hub"))
         unlike = tried.join(like, ["id", "hub"], "left_anti").select("bucket", "id", "reach")
@@ -217,6 +285,15 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
             "waiting",
         )
     groups = written(components(links), "components")
+    others = met.select("bucket", "id").join(compared.withColumnRenamed("hub", "id"), ["bucket", "id"], "left_anti")
+    between = _links_between_groups(others, groups, sets, similarity)
+    for end in ("a", "b"):
+        of = groups.select(F.col("id").alias(end), "component")
+        between = between.join(of, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    joined = components(between).select(F.col("id").alias("component"), F.col("component").alias("whole"))
+    single = joined.select(F.col("component").alias("id"), "component")  # a group of one text has no links yet
+    groups = groups.unionAll(single).distinct().join(joined, "component", "left")
+    groups = written(groups.select("id", F.coalesce("whole", "component").alias("component")), "groups")
     named = drawn.select("doc_id", "print").join(copies, "print")
     named = named.join(groups, "id", "left").withColumn("id", F.coalesce("component", "id"))
     alone = documents.select("doc_id").filter(F.col("doc_id").isNotNull()).distinct()

@@ -90,6 +90,21 @@ def test_secrets():
     assert secrets.redact(f"a secret={'ab' * 15} b") == "a [SECRET] b"
 
 
+@pytest.mark.parametrize("between", ["\n    ", "\r\n\t", "\\n", "\\r\\n", "\\\\n"])
+def test_keys_in_settings_files_are_found_whole(between):
+    # Both keys are made up for this test.
+    private = der(0x30, der(2, b"\x00") + b"".join(der(2, bytes([n + 1]) * 40) for n in range(8)))
+    field = (4).to_bytes(4, "big") + b"none"
+    openssh = b"openssh-key-v1\x00" + field * 3 + (1).to_bytes(4, "big") + bytes(range(200))
+    for key, kind in ((private, "der_key"), (openssh, "openssh_key")):
+        encoded = base64.b64encode(key).decode()
+        lines = between.join(encoded[i : i + 64] for i in range(0, len(encoded), 64))
+        text = f"key: -----BEGIN-----{between}{lines}{between}-----END-----"
+        start = text.index(lines)
+        assert (start, start + len(lines), kind) in secrets.find_secrets(text)
+        assert secrets.redact(text) == text.replace(lines, "[SECRET]")
+
+
 def test_secret_digests(spark):
     text = "token = " + "0a" * 20  # made up
     rows = {r.doc_id: r for r in secrets.span_digests(secrets.scan_secrets(table(spark, [None, text, ""]))).collect()}

@@ -32,9 +32,13 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Base64 over one or more full lines, as in key files, or one long run.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{60,76}\r?\n)*[A-Za-z0-9+/]{32,}={0,2}")
-BASE64_TAIL = re.compile(r"\r?\n[A-Za-z0-9+/]{1,31}={0,2}(?![A-Za-z0-9+/])")
+# Between base64 lines: a line break and an indent, or a break that a string escapes as \n or \r\n.
+BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*"
+# Base64 over one or more full lines, as in key files, or one long run. The n of an escaped break is no part of it.
+BASE64 = re.compile(
+    r"(?:(?<=\\n)|(?<![A-Za-z0-9+/])(?!(?<=\\)[nr]))(?:[A-Za-z0-9+/]{60,76}" + BREAK + r")*[A-Za-z0-9+/]{32,}={0,2}"
+)
+BASE64_TAIL = re.compile(BREAK + r"[A-Za-z0-9+/]{1,31}={0,2}(?![A-Za-z0-9+/])")
 HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -119,7 +123,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
         tail = BASE64_TAIL.match(text, m.end()) if "=" not in m[0] else None
         at = tail.end() if tail else m.end()
         for end in dict.fromkeys((at, m.end())):
-            body = re.sub(r"\s", "", text[m.start() : end])
+            body = re.sub(r"\\+[nr]|\s", "", text[m.start() : end])
             try:
                 kind = _key_kind(base64.b64decode(body + "=" * (-len(body) % 4)))
             except binascii.Error:

@@ -187,3 +187,14 @@ def test_long_dialogues_are_divided(spark):
     many = spark.range(5000).selectExpr("1L conv_id", "0L turn", "'ann' role", "cast(id as string) text")
     rows = dialogues.perspectives(many).collect()
     assert len(rows) > 2 and sum(r.n_messages for r in rows) == 5000
+
+
+def test_parts_of_a_long_dialogue_follow_each_other(spark):
+    # Chat turns made up for this test; most share a turn number.
+    chat = spark.range(3000).selectExpr("1L conv_id", "id div 2500 turn", "'ann' role", "format_string('%05d', id) text")
+    rules = spark.createDataFrame([(1, None, "system", "be kind")], chat.schema)
+    rows = sorted(dialogues.perspectives(chat.unionAll(rules).repartition(7)).collect(), key=lambda r: r.part)
+    assert [(r.part, r.n_messages) for r in rows] == [(0, 1024), (1, 1024), (2, 953)]
+    assert all(r.text.startswith("<|im_start|>system\nbe kind<|im_end|>") for r in rows)
+    shown = [r.text[s.start : s.end].removesuffix("<|im_end|>") for r in rows for s in r.spans]
+    assert shown == [f"{i:05d}" for i in range(3000)]

@@ -102,6 +102,16 @@ def test_license_names_equal_a_plain_search(spark):
     assert licenses.scan_licenses(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_wrapped_license_sentences_are_found(spark):
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this file */"""
+    narrow = "\n".join(["some words before"] * 5 + bsd.replace("#", "").split())
+    rows = {r.doc_id: r for r in licenses.scan_licenses(documents(spark, [bsd, mpl, narrow])).collect()}
+    assert [(rows[i].labels, rows[i].score) for i in range(3)] == [("bsd", 1.0), ("mpl-2.0", 1.0), ("bsd", 1.0)]
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     values = rng.integers(-40, 40, (300, 6)).astype(float)

@@ -1,7 +1,8 @@
 """License scan: license names in a text, and text blocks that contain a known license sentence.
 
-Blocks (lines) and license sentences are compared as sets of words by an exact
-similarity join. Words are ordered by how rare they are in the corpus. A block
+Blocks and license sentences are compared as sets of words by an exact
+similarity join. A block is a line, or a run of words across lines that is long
+enough for a wrapped sentence. Words are ordered by how rare they are in the corpus. A block
 that holds enough of a sentence must hold one of the sentence's rarest words, so
 only these prefixes are joined; length and position filters thin out the
 candidates, and the rest is compared in full. Everything is DataFrame expressions.
@@ -49,11 +50,11 @@ def _count_words(spaced: Column) -> Column:
 
 
 def find_names(documents: DataFrame, phrases: dict[str, str] | None = None) -> DataFrame:
-    """Per row: word count, places of license names, and the lines that may hold a license sentence.
+    """Per row: word count, places of license names, and the blocks that may hold a license sentence.
 
     Columns: doc_id, n_words, n_base, first_word, last_word, base_labels (array)
-    and blocks, the word sets of lines that hold at least as many words of the
-    sentences as the shortest needed overlap. Null texts count as empty.
+    and blocks, the word sets of lines and of overlapping runs of words that hold at
+    least as many words of the sentences as the shortest needed overlap. Null texts count as empty.
     """
     phrases = phrases or PHRASES
     vocabulary = F.array(*map(F.lit, sorted({w for _, s in SENTENCES for w in s.split()})))
@@ -72,11 +73,27 @@ def find_names(documents: DataFrame, phrases: dict[str, str] | None = None) -> D
     between = F.split(padded, any_name)
     label_of = F.create_map(*(F.lit(x) for pair in phrases.items() for x in pair))
     sets = F.transform(F.split("lines", "\n"), lambda line: F.array_intersect(F.split(line, " "), vocabulary))
+    # Runs start every half sentence, so that the longest one fits into a run wherever it begins.
+    longest = max(len(s.split()) for _, s in SENTENCES)
+    step = longest // 2
+    runs = F.transform(
+        F.sequence(F.lit(1), F.size("words"), F.lit(step)),
+        lambda at: F.array_intersect(F.slice("words", at, F.lit(longest + step)), vocabulary),
+    )
+    # Only texts that hold enough words of some sentence, anywhere, can have a run that does.
+    wanted = [sorted(set(s.split())) for _, s in SENTENCES]
+    possible = F.lit(False)
+    for words in wanted:
+        held = F.size(F.array_intersect("held", F.array(*map(F.lit, words))))
+        possible = possible | (held >= ceil(CONTAINMENT * len(words) - 1e-9))
+    runs = F.when(possible, runs).otherwise(F.array().cast("array<array<string>>"))
     found = F.size("names") > 0
     return (
         documents.select("doc_id", lines.alias("lines"))
         .withColumn("spaced", spaced)
         .withColumn("names", names)
+        .withColumn("words", F.split("spaced", " "))
+        .withColumn("held", F.array_intersect("words", vocabulary))
         .select(
             "doc_id",
             _count_words(F.col("spaced")).cast("long").alias("n_words"),
@@ -91,7 +108,7 @@ def find_names(documents: DataFrame, phrases: dict[str, str] | None = None) -> D
             .cast("long")
             .alias("last_word"),
             F.array_sort(F.array_distinct(F.transform("names", lambda n: label_of[n]))).alias("base_labels"),
-            F.filter(sets, lambda words: F.size(words) >= least).alias("blocks"),
+            F.filter(F.concat(sets, runs), lambda words: F.size(words) >= least).alias("blocks"),
         )
     )
 

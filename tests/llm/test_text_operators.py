@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tradewind.llm import dialogues, piece_counts, secrets, simple8b, subwords, token_files
-from tradewind.llm.common import tokenizer_file
+from tradewind.llm.common import BatchCache, tokenizer_file
 from tradewind.session import run_folder
 
 # Made up for these tests: odd texts of all kinds.
@@ -127,6 +127,13 @@ def test_subwords_equal_the_library_and_decode(spark):
     assert subwords.encode_documents(table(spark, texts).limit(0), model).count() == 0
 
 
+def test_batch_cache_refills_after_it_was_full():
+    cache = BatchCache(lambda words: [w.upper() for w in words], limit=3)
+    for words in (["a", "b"], ["b", "c", "d"], ["e", "f", "g", "h", "a"], ["a"]):
+        cache.prepare(w for w in words)  # a generator can be read once only
+        assert [cache[w] for w in words] == [w.upper() for w in words]
+
+
 @pytest.mark.parametrize("high", [1, 70_000, 2**32, 2**64 - 1])
 def test_simple8b_round_trip(high):
     rng = np.random.default_rng(1)

@@ -70,9 +70,10 @@ class BatchCache(dict):
 
     def prepare(self, words) -> None:
         """Make sure that every word of ``words`` is present."""
-        new = [w for w in set(words) if w not in self]
+        words = set(words)
+        new = [w for w in words if w not in self]
         if len(self) + len(new) > self._limit:
             self.clear()
-            new = list(set(words))
+            new = list(words)
         if new:
             self.update(zip(new, self._compute_many(new), strict=True))

@@ -29,7 +29,7 @@ from tradewind.llm.shingles import ShingleHasher, mixed
 WIDTH = 4  # words of a shingle
 PERCENT = 85  # linked sets share at least this much of their union
 FILTER_BITS = 2**26  # fixed, so that the filter can be sent to every task: 8 MB
-LEVELS = 8  # ways to cut a set that has empty cells
+LEVELS = 8  # ways to cut a set that has many empty cells
 
 
 class TokenSets:
@@ -45,17 +45,22 @@ class TokenSets:
         return ShingleHasher.shingles(hashes, WIDTH)
 
 
-def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(smallest size, cells) of each size class.
+def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(smallest size, cells, spare cells) of each size class.
 
     A set of n tokens has links to sets of percent * n / 100 or more tokens only. Two linked
     sets of r and s tokens differ in (100 - percent) / (100 + percent) * (r + s) at most.
+    They agree on more cells than there are spare ones, so not only on empty cells if
+    one of them has no more empty cells than that.
     """
     low = [1]
     while low[-1] < 2**40:
         low.append(max(low[-1] * 100 // percent + 1, low[-1] * 7 // 5))
     largest = [(b - 1, (b - 1) * 100 // percent) for _, b in pairwise(low)]
-    return np.array(low[:-1]), np.array([(100 - percent) * (r + s) // (100 + percent) + 1 for r, s in largest])
+    low, cells = np.array(low[:-1]), np.array([(100 - percent) * (r + s) // (100 + percent) + 1 for r, s in largest])
+    empty = cells * np.exp(-low / cells)  # expected for the smallest sets of a class
+    spare = np.where(cells > 1, np.ceil(empty + 2 * np.sqrt(empty)), 0).astype(np.int64)
+    return low, cells + spare, spare
 
 
 def cell_keys(sets: list[np.ndarray], percent: int = PERCENT) -> list[np.ndarray]:
@@ -64,7 +69,7 @@ def cell_keys(sets: list[np.ndarray], percent: int = PERCENT) -> list[np.ndarray
     A set is cut by the cells of its own size class, and by those of the class
     below if that has sets large enough for a link.
     """
-    low, cells_of = _size_classes(percent)
+    low, cells_of, spare = _size_classes(percent)
     size = np.array([len(s) for s in sets], dtype=np.int64)
     own = np.searchsorted(low, size, "right") - 1
     # A single cell would hold the whole set, which only copies share.
@@ -90,8 +95,8 @@ def cell_keys(sets: list[np.ndarray], percent: int = PERCENT) -> list[np.ndarray
         kept = filled if level < LEVELS - 1 else np.ones(total, dtype=bool)
         found_keys.append(mixed(sums[kept] + mixed(name[kept])))
         found_owners.append(cut[of[kept]])
-        # Two sets may agree on empty cells only; those that have any are cut in another way too.
-        again = np.unique(of[~filled])
+        # Two sets with many empty cells may agree on those only; they are cut in another way too.
+        again = np.flatnonzero(np.bincount(of[~filled], minlength=len(cut)) > spare[kind])
         cut, kind = cut[again], kind[again]
     keys, owners = np.concatenate(found_keys).view(np.int64), np.concatenate(found_owners)
     order = np.argsort(owners, kind="stable")

@@ -134,7 +134,7 @@ def test_resampling_of_odd_texts(spark):
 
 def test_runs_of_words_are_the_same_in_blocks_of_any_size(monkeypatch):
     rng = random.Random(3)
-    texts = [[rng.choice([b"a", b"bb", b"ccc"]) for _ in range(rng.randint(0, 30))] for _ in range(20)]
+    texts = [[rng.choice([b"a", b"bb", b"c" * 62, b"d" * 63, b"e" * 500]) for _ in range(rng.randint(0, 30))] for _ in range(20)]
     wanted = Counter(
         (i, zlib.crc32(b" ".join(t[at : at + n])) % 10000) for i, t in enumerate(texts) for n in (1, 2, 3) for at in range(len(t) - n + 1)
     )
@@ -147,7 +147,7 @@ def test_runs_of_words_are_the_same_in_blocks_of_any_size(monkeypatch):
 
 
 def test_runs_with_equal_keys_are_told_apart():
-    runs = np.array([[0, 1, -1], [0, 1, -1], [2, 3, -1], [0, -1, -1]])
+    runs = np.array([12, 12, 34, 1])
     slots, holder = resampling.intern(np.zeros(4, dtype=np.uint64), runs)
     assert slots[0] == slots[1] and len(set(slots.tolist())) == 3
-    assert (runs[holder[slots]] == runs).all()
+    assert (holder[slots] == runs).all()

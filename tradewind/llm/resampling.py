@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,9 @@ LONGEST = 3  # words of a run
 FEWEST_WORDS = 20  # shorter documents aren't drawn
 SHARE = 5  # percent of the documents that are drawn
 SEED = 42
-BLOCK = 200_000  # words interned at a time
+BITS = 20  # of a word's number in a run
+BLOCK = 200_000  # words interned at a time, fewer than 2**BITS
+SHORT = 64  # bytes up to which words share tables for their checksums
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # ASCII characters other than letters and digits separate words.
 SPACED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in LETTERS)
@@ -40,39 +43,66 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class WordIds(dict):
-    """Numbers words as they come, and keeps their xxhash64."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.hashes = []
+    """Numbers words as they come, from 1."""
 
     def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self)
-        self.hashes.append(xxhash.xxh64_intdigest(word))
+        number = self[word] = len(self) + 1
         return number
 
 
 def intern(keys: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(slot of each run, run that each slot holds, or -1) of an open-addressed table.
+    """(slot of each run, run that each slot holds, or 0) of an open-addressed table.
 
-    ``runs`` hold the numbers of their words. They are compared in full, so runs with
+    ``runs`` spell the words by their numbers. They are compared too, so runs with
     the same key but other bytes get slots of their own.
     """
     size = 1 << (2 * len(keys)).bit_length()
-    holder = np.full(size, -1, dtype=np.int64)
+    holder = np.zeros(size, dtype=np.int64)
     slots = (keys >> np.uint64(20)).astype(np.int64) & (size - 1)
     waiting = np.arange(len(keys))
     while len(waiting):
-        at = slots[waiting]
-        free = holder[at] < 0
-        holder[at[free]] = waiting[free]  # of several runs, one gets the slot
-        held = holder[at]
-        other = (runs[held] != runs[waiting]).any(axis=1)
-        waiting = waiting[other]
+        at, wanted = slots[waiting], runs[waiting]
+        free = holder[at] == 0
+        holder[at[free]] = wanted[free]  # of several runs, one gets the slot
+        waiting = waiting[holder[at] != wanted]
         slots[waiting] = (slots[waiting] + 1) & (size - 1)
     return slots, holder
 
 
+@cache
+def _longer() -> np.ndarray:
+    """What 0 to SHORT - 1 more bytes do to a checksum: for each byte of it, the 256 changes.
+
+    A checksum of joined parts is that of the first, changed by the length of the second, xor that of the second.
+    """
+    changes = [
+        [[zlib.crc32(bytes(n), b << 8 * i) ^ zlib.crc32(bytes(n)) for b in range(256)] for i in range(4)]
+        for n in range(SHORT)
+    ]
+    return np.array(changes, dtype=np.uint32)
+
+
+def _checksums(runs: np.ndarray, words: list[bytes]) -> np.ndarray:
+    """crc32 of the bytes of each run, its words joined by single spaces."""
+    spaced = [b" " + w for w in words]
+    first = np.array([0, *map(zlib.crc32, words)], dtype=np.uint32)
+    next_one = np.array([0, *map(zlib.crc32, spaced)], dtype=np.uint32)
+    size = np.array([0, *map(len, spaced)])
+    last = (1 << BITS) - 1
+    sums = first[runs & last]
+    for n in range(1, LONGEST):
+        more = np.flatnonzero(runs >> BITS * n)
+        word, before = runs[more] >> BITS * n & last, sums[more]
+        length = np.where(size[word] < SHORT, size[word], 0)
+        after = next_one[word]
+        for i in range(4):
+            after = after ^ _longer()[length, i, before >> 8 * i & 255]
+        for at in np.flatnonzero(length == 0):  # very long words
+            after[at] = zlib.crc32(spaced[word[at] - 1], int(before[at]))
+        sums[more] = after
+    return sums
+
+
 def run_buckets(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(text, slot, bucket of each slot) of all runs of one to three words, block by block."""
     words = [w for t in texts for w in t]
@@ -81,32 +111,24 @@ def run_buckets(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarr
         block = words[start : start + BLOCK + LONGEST - 1]
         numbers = WordIds()
         ids = np.fromiter(map(numbers.__getitem__, block), dtype=np.int64, count=len(block))
-        hashes = np.array(numbers.hashes, dtype=np.uint64)[ids]
-        places = start + np.arange(min(BLOCK, len(block)))
-        text = np.searchsorted(ends, places, "right")
-        owners, keys, runs, lengths = [], [], [], []
-        key = np.zeros(len(places), dtype=np.uint64)
-        run = np.full((len(places), LONGEST), -1, dtype=np.int64)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), dtype=np.uint64, count=len(numbers))[ids - 1]
+        at = np.arange(min(BLOCK, len(block)))
+        text = np.searchsorted(ends, start + at, "right")
+        left = ends[text] - start - at
+        key, run = np.zeros(len(at), dtype=np.uint64), np.zeros(len(at), dtype=np.int64)
+        owners, keys, runs = [], [], []
         for n in range(LONGEST):
-            fits = places + n < ends[text]
-            key, run, text, places = key[fits], run[fits], text[fits], places[fits]
-            key = mixed(key + hashes[places - start + n])
-            run[:, n] = ids[places - start + n]
+            fits = left > n
+            at, text, left, key, run = at[fits], text[fits], left[fits], key[fits], run[fits]
+            key = mixed(key + hashes[at + n])
+            run = run | ids[at + n] << BITS * n
             owners.append(text)
             keys.append(key)
-            runs.append(run.copy())
-            lengths.append(np.column_stack([places - start, np.full(len(places), n)]))
+            runs.append(run)
         slots, holder = intern(np.concatenate(keys), np.concatenate(runs))
-        spans = np.concatenate(lengths)
-        # Bytes of the runs, from the block's words joined by single spaces.
-        joined = b" ".join(block)
-        size = np.fromiter(map(len, block), dtype=np.int64, count=len(block))
-        end = np.cumsum(size + 1) - 1
-        used = np.flatnonzero(holder >= 0)
-        first, more = spans[holder[used]].T
-        cuts = zip((end[first] - size[first]).tolist(), end[first + more].tolist(), strict=True)
+        used = np.flatnonzero(holder)
         buckets = np.zeros(len(holder), dtype=np.int64)
-        buckets[used] = [zlib.crc32(joined[a:b]) % BUCKETS for a, b in cuts]
+        buckets[used] = _checksums(holder[used], list(numbers)) % BUCKETS
         yield np.concatenate(owners), slots, buckets
 
 

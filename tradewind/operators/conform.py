@@ -288,14 +288,25 @@ def conform(cleaned: DataFrame, table: TableSpec) -> DataFrame:
     return df.select(*values, *flags)
 
 
+CONFLICT = "key held by different rows"
+
+
 @dataclass
 class LoadResult:
-    """Rows loaded into a warehouse table and rows quarantined with a reason."""
+    """Rows that pass the load rules and rows quarantined with a reason.
+
+    ``counted`` has the loaded rows; where the table has a key, its column ``_copies`` tells
+    how many equal rows each stands for.
+    """
 
     table: TableSpec
-    loaded: DataFrame
+    counted: DataFrame
     quarantined: DataFrame
 
+    @property
+    def loaded(self) -> DataFrame:
+        return self.counted.select(*self.table.column_names)
+
 
 def row_problems(table: TableSpec) -> Column:
     """Reasons a conformed row cannot be loaded, joined by '; ' ('' when none)."""
@@ -305,32 +316,49 @@ def row_problems(table: TableSpec) -> Column:
     return F.concat_ws("; ", *reasons)
 
 
-def validate_keys(typed: DataFrame, table: TableSpec) -> LoadResult:
-    """Split conformed rows into loaded rows and quarantined rows."""
+def flag_rows(typed: DataFrame, table: TableSpec) -> DataFrame:
+    """The columns of ``table``, what is wrong with each row, and 1 as its number of copies."""
+    return typed.select(*table.column_names, row_problems(table).alias("_problems"), F.lit(1).cast("bigint").alias("_copies"))
+
+
+def split_rows(flagged: DataFrame, table: TableSpec) -> LoadResult:
+    """Split flagged rows into loaded rows and quarantined rows.
+
+    Each result evaluates ``flagged`` by itself, so write it first where more than one is needed.
+    """
     cols = table.column_names
-    flagged = typed.withColumn("_problems", row_problems(table))
     bad = flagged.where(F.col("_problems") != "").select(*cols, F.col("_problems").alias("reason"))
-    good = flagged.where(F.col("_problems") == "").select(*cols)
+    good = flagged.where(F.col("_problems") == "").select(*cols, "_copies")
     if not table.key:
-        return LoadResult(table, good, bad)
+        return LoadResult(table, good.select(*cols), bad)
 
     # The smallest and the largest row of a key are equal if all its rows are copies. Rows
     # with an invalid value count too: a key that they contradict isn't loaded.
     keys = list(table.key)
     rest = [c for c in cols if c not in keys]
     row = F.struct("_problems", *rest)
-    per_key = flagged.groupBy(*keys).agg(F.min(row).alias("_low"), F.max(row).alias("_high"))
+    per_key = flagged.groupBy(*keys).agg(
+        F.min(row).alias("_low"), F.max(row).alias("_high"), F.sum("_copies").alias("_copies")
+    )
     same = F.col("_low").eqNullSafe(F.col("_high"))
-    loaded = (
+    counted = (
         per_key.where(same & (F.col("_low._problems") == ""))
-        .select(*keys, *[F.col(f"_low.{c}").alias(c) for c in rest])
-        .select(*cols)
+        .select(*keys, "_copies", *[F.col(f"_low.{c}").alias(c) for c in rest])
+        .select(*cols, "_copies")
     )
     conflicting = per_key.where(~same).select(*keys)
-    conflict_rows = good.join(conflicting, keys, "left_semi").select(
-        *cols, F.lit("key held by different rows").alias("reason")
-    )
-    return LoadResult(table, loaded, bad.unionByName(conflict_rows))
+    conflict_rows = repeat_copies(good.join(conflicting, keys, "left_semi")).select(*cols, F.lit(CONFLICT).alias("reason"))
+    return LoadResult(table, counted, bad.unionByName(conflict_rows))
+
+
+def repeat_copies(counted: DataFrame) -> DataFrame:
+    """Each row as often as its ``_copies`` say."""
+    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies"))).drop("_copy")
+
+
+def validate_keys(typed: DataFrame, table: TableSpec) -> LoadResult:
+    """Split conformed rows into loaded rows and quarantined rows."""
+    return split_rows(flag_rows(typed, table), table)
 
 
 def load_table(cleaned: DataFrame, table: TableSpec) -> LoadResult:

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators import cleaning, integrity, merge
-from tradewind.operators.conform import LOAD_ORDER
-from tradewind.plans import approximate, catalog, customers, fulfilment, quality, reports, sales
+from tradewind.operators.conform import LOAD_ORDER, WAREHOUSE
+from tradewind.plans import approximate, catalog, customers, fulfilment, published, quality, reports, sales
 from tradewind.plans import warehouse as wh_mod
 from tradewind.plans.warehouse import Warehouse
 from tradewind.session import run_folder
@@ -190,12 +190,10 @@ def write_cleaned_csv(spark: SparkSession, raw_dir: str, out_dir: str | None = N
 
 def _load_job(table: str):
     def job(spark: SparkSession, raw_dir: str) -> DataFrame:
-        res = _wh(spark, raw_dir).load(table)
-        if res is None:
-            raise FileNotFoundError(f"{table}: its source is absent in {raw_dir}")
         base = run_folder(spark, f"load-{table}")
-        res.quarantined.write.mode("errorifexists").parquet(f"{base}/_quarantine")
-        return _write_parquet(res.loaded, f"{base}/{table}")
+        if not wh_mod.write_load(_wh(spark, raw_dir), table, f"{base}/{table}", f"{base}/_quarantine"):
+            raise FileNotFoundError(f"{table}: its source is absent in {raw_dir}")
+        return spark.read.parquet(f"{base}/{table}").select(*WAREHOUSE[table].column_names)
 
     job.__name__ = f"load_{table}"
     job.__doc__ = f"Load {table}, writing the table and its quarantined rows with reasons."
@@ -223,6 +221,18 @@ def resume_warehouse_load(spark: SparkSession, raw_dir: str, out_dir: str) -> Da
     return wh_mod.resume_warehouse_load(spark, raw_dir, out_dir)
 
 
+def refresh_warehouse(spark: SparkSession, raw_dir: str, out_dir: str, delivery: str | None = None) -> DataFrame:
+    """Add new exports to the warehouse stored in ``out_dir``, without the earlier exports."""
+    return wh_mod.refresh_warehouse(spark, raw_dir, out_dir, delivery)
+
+
+def publish_warehouse_catalogue(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the warehouse if needed and publish its nine tables by name for SQL users."""
+    out_dir = warehouse_dir or run_folder(spark, "warehouse")
+    wh_mod.load_warehouse(spark, raw_dir, out_dir)
+    return published.publish_tables(spark, out_dir)
+
+
 def upsert_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One current row per order from all order export rows, conflicts quarantined."""
     merged = merge.merge_orders(merge.order_states(read_raw(spark, raw_dir, "shop_orders")))

@@ -16,13 +16,21 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators import cleaning
-from tradewind.operators.conform import LOAD_ORDER, WAREHOUSE, LoadResult, load_table
+from tradewind.operators.conform import (
+    CONFLICT,
+    LOAD_ORDER,
+    WAREHOUSE,
+    LoadResult,
+    conform,
+    flag_rows,
+    load_table,
+    split_rows,
+)
 from tradewind.sources.raw import optional_raw
 
 
@@ -71,7 +79,7 @@ class Warehouse:
         """
         if self.stored_dir is not None:
             entry = manifest_entry(self.spark, self.stored_dir, table)
-            if entry is not None and entry["path"] is None:
+            if entry is not None and not entry["paths"]:
                 raise RuntimeError(f"{table} is not in {self.stored_dir}: its load was {entry['status']}")
             if entry is not None:
                 return stored_table(self.spark, self.stored_dir, table)
@@ -164,43 +172,73 @@ def _attempts(spark: SparkSession, out_dir: str, table: str) -> list[str]:
     return sorted(n for n in names if n.startswith(f"{table}.") and n.endswith(".json"))
 
 
+def _stored(spark: SparkSession, entry: dict, kind: str = "paths") -> DataFrame | None:
+    return spark.read.parquet(*entry[kind]) if entry[kind] else None
+
+
 def stored_table(spark: SparkSession, out_dir: str, table: str, quarantine: bool = False) -> DataFrame | None:
     """A committed warehouse table (or its quarantine) from a load folder; None if it isn't loaded."""
     entry = manifest_entry(spark, out_dir, table)
-    path = entry and entry["quarantine_path" if quarantine else "path"]
-    return spark.read.parquet(path) if path else None
+    rows = entry and _stored(spark, entry, "quarantine_paths" if quarantine else "paths")
+    return rows and rows.select(*WAREHOUSE[table].column_names, *(["reason"] if quarantine else []))
 
 
 STATUS_SCHEMA = "table_name string, status string, rows bigint, quarantined bigint, orphans bigint"
 
 
-@dataclass
-class TableOutcome:
-    table_name: str
-    status: str
-    rows: int
-    quarantined: int
-    orphans: int
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
 
+def write_load(wh: Warehouse, table: str, path: str, quarantine_path: str) -> bool:
+    """Write a table's loaded and quarantined rows; False if its source is absent.
 
-def _write_one(wh: Warehouse, out_dir: str, table: str) -> dict:
-    """Write one table and its quarantine to fresh folders; return its manifest entry."""
-    spark = wh.spark
-    none = {"table": table, "path": None, "quarantine_path": None, "rows": 0, "quarantined": 0}
+    Key checks need the rows several times, so these are parsed and written once before.
+    """
+    spec = WAREHOUSE[table]
+    cleaned = wh.cleaned(spec.cleaner)
+    if cleaned is None:
+        return False
+    flagged, staged = flag_rows(conform(cleaned, spec), spec), f"{path}-parsed"
+    if spec.key:
+        flagged.write.mode("errorifexists").parquet(staged)
+        flagged = wh.spark.read.schema(flagged.schema).parquet(staged)
+    found = split_rows(flagged, spec)
+    found.counted.write.mode("errorifexists").parquet(path)
+    found.quarantined.write.mode("errorifexists").parquet(quarantine_path)
+    if spec.key:
+        remove_own_folder(wh.spark, staged)
+    return True
+
+
+def _fresh_paths(out_dir: str, table: str) -> tuple[str, str]:
     run = uuid.uuid4().hex[:12]
-    path = f"{out_dir}/{table}/{run}"
-    qpath = f"{out_dir}/_quarantine/{table}/{run}"
+    return f"{out_dir}/{table}/{run}", f"{out_dir}/_quarantine/{table}/{run}"
+
+
+def _record(spark: SparkSession, out_dir: str, table: str, entry: dict) -> None:
+    """Commit the state of a table: what it holds from now on. Earlier records stay."""
+    counts = {
+        "rows": _stored(spark, entry).count() if entry["paths"] else 0,
+        "quarantined": _stored(spark, entry, "quarantine_paths").count() if entry["quarantine_paths"] else 0,
+    }
+    n = len(_attempts(spark, out_dir, table))
+    name = f"{table}.retry-{n:06d}.json" if n else f"{table}.json"
+    write_text_atomically(spark, f"{out_dir}/_manifest/{name}", json.dumps({"table": table, **entry, **counts}))
+
+
+def _load_one(wh: Warehouse, out_dir: str, table: str) -> dict:
+    """Write one table and its quarantine to fresh folders; return its new state."""
+    path, quarantine_path = _fresh_paths(out_dir, table)
+    none = {"paths": [], "quarantine_paths": []}
     try:
-        res = wh.load(table)
-        if res is None:
+        if not write_load(wh, table, path, quarantine_path):
             return {**none, "status": "skipped"}
-        res.loaded.write.mode("errorifexists").parquet(path)
-        res.quarantined.write.mode("errorifexists").parquet(qpath)
     except Exception as exc:  # an unreadable source or a failed write does not stop the others
         return {**none, "status": "failed", "error": str(exc).strip().splitlines()[0][:500]}
-    rows = spark.read.parquet(path).count()
-    quarantined = spark.read.parquet(qpath).count()
-    return {"table": table, "status": "loaded", "path": path, "quarantine_path": qpath, "rows": rows, "quarantined": quarantined}
+    return {"status": "loaded", "paths": [path], "quarantine_paths": [quarantine_path]}
 
 
 def orphan_count(spark: SparkSession, out_dir: str, table: str) -> int:
@@ -242,10 +280,7 @@ def load_warehouse(
         entry = manifest_entry(spark, out_dir, table)
         if entry is not None and entry["status"] == "loaded":
             continue
-        attempt = len(_attempts(spark, out_dir, table))
-        name = f"{table}.retry-{attempt:06d}.json" if attempt else f"{table}.json"
-        entry = _write_one(wh, out_dir, table)
-        write_text_atomically(spark, f"{out_dir}/_manifest/{name}", json.dumps(entry))
+        _record(spark, out_dir, table, _load_one(wh, out_dir, table))
     return warehouse_status(spark, out_dir)
 
 
@@ -254,6 +289,75 @@ def resume_warehouse_load(spark: SparkSession, raw_dir: str, out_dir: str) -> Da
     return load_warehouse(spark, raw_dir, out_dir)
 
 
+def _merge_keyed(spark: SparkSession, entry: dict, new: DataFrame, table: str, path: str, quarantine_path: str) -> dict:
+    """Check new rows together with all stored rows of their keys, quarantined ones included.
+
+    Rows of other keys stay as they are. If no key was known before, nothing stored is rewritten.
+    """
+    spec = WAREHOUSE[table]
+    keys = list(spec.key)
+    stored, quarantined = _stored(spark, entry), _stored(spark, entry, "quarantine_paths")
+    incoming = new.select(*keys).na.drop().distinct()
+    known = stored.join(incoming, keys, "left_semi").withColumn("_problems", F.lit(""))
+    problems = F.when(F.col("reason") == CONFLICT, "").otherwise(F.col("reason"))
+    held_back = (
+        quarantined.join(incoming, keys, "left_semi")
+        .withColumn("_problems", problems).withColumn("_copies", F.lit(1).cast("bigint")).drop("reason")
+    )
+    found = split_rows(new.unionByName(known).unionByName(held_back), spec)
+    paths, quarantine_paths = [path], [quarantine_path]
+    if known.isEmpty() and held_back.isEmpty():
+        paths, quarantine_paths = entry["paths"] + paths, entry["quarantine_paths"] + quarantine_paths
+        counted, rejected = found.counted, found.quarantined
+    else:
+        counted = found.counted.unionByName(stored.join(incoming, keys, "left_anti"))
+        rejected = found.quarantined.unionByName(quarantined.join(incoming, keys, "left_anti"))
+    counted.write.mode("errorifexists").parquet(path)
+    rejected.write.mode("errorifexists").parquet(quarantine_path)
+    return {"paths": paths, "quarantine_paths": quarantine_paths}
+
+
+def refresh_warehouse(spark: SparkSession, raw_dir: str, out_dir: str, delivery: str | None = None) -> DataFrame:
+    """Add new exports to a stored warehouse, as if they had been there at its first load.
+
+    Only the new exports are parsed. A stored row whose key returns in a different row moves to
+    quarantine with it. Name the ``delivery`` to be able to run a stopped refresh again: tables that
+    took it in before are left alone. A table without a new export stays as it is. The files of the state before are kept,
+    so that running queries can finish. Returns the same status rows as :func:`load_warehouse`.
+    """
+    wh = Warehouse(spark, raw_dir)
+    delivery = delivery or uuid.uuid4().hex
+    for table in LOAD_ORDER:
+        entry = manifest_entry(spark, out_dir, table)
+        if entry is not None and entry["status"] == "failed":
+            raise RuntimeError(f"{table} was never loaded into {out_dir}: {entry['error']}")
+        taken = (entry or {}).get("deliveries", [])
+        if delivery in taken:
+            continue
+        if entry is None or entry["status"] == "skipped":
+            _record(spark, out_dir, table, {**_load_one(wh, out_dir, table), "deliveries": [*taken, delivery]})
+            continue
+        spec = WAREHOUSE[table]
+        path, quarantine_path = _fresh_paths(out_dir, table)
+        if spec.key:
+            cleaned = wh.cleaned(spec.cleaner)
+            if cleaned is None:
+                continue
+            new = flag_rows(conform(cleaned, spec), spec)
+            new.write.mode("errorifexists").parquet(f"{path}-parsed")
+            new = spark.read.schema(new.schema).parquet(f"{path}-parsed")
+            state = _merge_keyed(spark, entry, new, table, path, quarantine_path)
+            remove_own_folder(spark, f"{path}-parsed")
+        else:
+            if not write_load(wh, table, path, quarantine_path):
+                continue
+            state = {
+                "paths": [*entry["paths"], path], "quarantine_paths": [*entry["quarantine_paths"], quarantine_path]
+            }
+        _record(spark, out_dir, table, {"status": "loaded", **state, "deliveries": [*taken, delivery]})
+    return warehouse_status(spark, out_dir)
+
+
 def warehouse_status(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = []
     for table in LOAD_ORDER:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.functions.timestamps import year_month
 from tradewind.plans.reports import order_payments_join
 
 # HyperLogLog++ relative standard deviation: 1% keeps estimates well inside
@@ -16,6 +17,8 @@ from tradewind.plans.reports import order_payments_join
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / accuracy (0.01% of n).
 QUANTILE_ACCURACY = 10_000
+# Sketches that are stored and merged later have 2**15 registers: a standard error of 0.6%.
+SKETCH_BITS = 15
 
 
 def approx_unique_customers_by_state(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
@@ -59,3 +62,29 @@ def approx_top_products(items: DataFrame, min_share: float = 0.005) -> DataFrame
         .select("product_id", "est_items")
         .orderBy(F.desc("est_items"), "product_id")
     )
+
+
+def monthly_people(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per purchase month: its orders, and a sketch of who bought (32 KB at most)."""
+    bought = orders.where(F.col("order_purchase_timestamp").isNotNull()).join(
+        customers.select("customer_id", "customer_unique_id"), "customer_id"
+    )
+    return bought.groupBy(year_month("order_purchase_timestamp").alias("month")).agg(
+        F.count("*").alias("orders"), F.hll_sketch_agg("customer_unique_id", F.lit(SKETCH_BITS)).alias("people")
+    )
+
+
+def unique_customers_any_period(summaries: DataFrame) -> DataFrame:
+    """Orders and estimated distinct people for every period of months, from monthly summaries alone.
+
+    The list of months is as long as the calendar, so it is a plain array. Sketches of neighbouring months merge
+    without counting a returning person twice.
+    """
+    months = summaries.select("month").distinct().orderBy("month").toPandas()["month"].tolist()
+    known = F.array(*map(F.lit, months)).cast("array<string>")
+    first = summaries.select("*", F.explode(F.filter(known, lambda m: m <= F.col("month"))).alias("first_month"))
+    periods = first.select("*", F.explode(F.filter(known, lambda m: m >= F.col("month"))).alias("last_month"))
+    return periods.groupBy("first_month", "last_month").agg(
+        F.sum("orders").alias("orders"),
+        F.hll_sketch_estimate(F.hll_union_agg("people")).cast("double").alias("est_people"),
+    )

@@ -7,7 +7,7 @@ grouped by person.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.numbers import percent_of
@@ -187,3 +187,41 @@ def customer_segments_kmeans(
         .select("customer_unique_id", F.col("segment").cast("int"), "recency_days", "orders", "monetary")
         .orderBy(F.asc_nulls_last("customer_unique_id"))
     )
+
+
+def person_address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """From when until when each zip code and state applied to a person, by their orders.
+
+    Orders in a row with the same location make one version. Runs are found month by month first, so
+    that a person with very many orders is spread over tasks; then the runs of a person are joined up.
+    """
+    place = customers.select(
+        "customer_id", "customer_unique_id", F.struct("customer_zip_code_prefix", "customer_state").alias("place")
+    )
+    placed = orders.where(F.col("order_purchase_timestamp").isNotNull()).join(place, "customer_id").select(
+        "customer_unique_id",
+        "place",
+        F.struct("order_purchase_timestamp", "order_id").alias("at"),
+        F.date_trunc("month", "order_purchase_timestamp").alias("month"),
+        F.lit(1).cast("bigint").alias("orders"),
+    )
+
+    def runs(rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Neighbouring rows with the same place as one row, with its number among those of ``keys``."""
+        in_order = Window.partitionBy(*keys).orderBy("at")
+        moved = ~F.col("place").eqNullSafe(F.lag("place").over(in_order))
+        numbered = rows.withColumn("moved", moved.cast("int")).withColumn("version", F.sum("moved").over(in_order).cast("int"))
+        return numbered.groupBy(*keys, "version").agg(
+            F.min("at").alias("at"), F.first("place").alias("place"), F.sum("orders").alias("orders")
+        )
+
+    versions = runs(runs(placed, ["customer_unique_id", "month"]).drop("version"), ["customer_unique_id"])
+    start = F.col("at.order_purchase_timestamp")
+    return versions.select(
+        "customer_unique_id",
+        "version",
+        "place.*",
+        start.alias("valid_from"),
+        F.lead(start).over(Window.partitionBy("customer_unique_id").orderBy("version")).alias("valid_to"),
+        "orders",
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import cleaning, integrity, merge
 from tradewind.operators.conform import LOAD_ORDER, WAREHOUSE
-from tradewind.plans import approximate, catalog, customers, fulfilment, published, quality, reports, sales
+from tradewind.plans import approximate, catalog, customers, fulfilment, mart, published, quality, reports, reviews, sales
 from tradewind.plans import warehouse as wh_mod
 from tradewind.plans.warehouse import Warehouse
 from tradewind.session import run_folder
@@ -522,6 +522,39 @@ def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approximate.approx_top_products(_wh(spark, raw_dir).table("fact_order_items"))
 
 
+def order_payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return sales.order_payment_reconciliation(w.table("fact_orders"), w.table("fact_order_items"), w.table("fact_payments"))
+
+
+def previous_sale_price(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return sales.previous_sale_price(w.table("fact_order_items"), w.table("fact_orders"))
+
+
+def person_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return customers.person_address_history(w.table("fact_orders"), w.table("dim_customers"))
+
+
+def low_review_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reviews.low_review_words(_wh(spark, raw_dir).table("fact_reviews"))
+
+
+def order_summary_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write one summary row per order, from facts stored by order."""
+    w = _wh(spark, raw_dir)
+    tables = ("fact_orders", "dim_customers", "fact_order_items", "fact_payments", "fact_reviews")
+    return _write_parquet(mart.order_summary_mart(*map(w.table, tables)), run_folder(spark, "order-summary"))
+
+
+def unique_customers_any_period(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store a summary per purchase month, then answer every period from the summaries."""
+    w = _wh(spark, raw_dir)
+    summaries = approximate.monthly_people(w.table("fact_orders"), w.table("dim_customers"))
+    return approximate.unique_customers_any_period(_write_parquet(summaries, run_folder(spark, "monthly-people")))
+
+
 def _metrics_note(spark: SparkSession, name: str, metrics: dict) -> None:
     log.info("%s metrics: %s", name, json.dumps(metrics))
     wh_mod.write_text_atomically(spark, f"{run_folder(spark, name)}.json", json.dumps(metrics))

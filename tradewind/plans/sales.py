@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tradewind.functions.numbers import percent_of, ratio_2dp
 from tradewind.functions.timestamps import year_month
 from tradewind.operators.ranking import top_k_per_group
+from tradewind.session import run_folder
 
 DEC = "decimal(20,2)"
 
@@ -214,3 +215,53 @@ def top_products_per_category(items: DataFrame, products: DataFrame, k: int = 3)
     return top.select("category_name", "product_id", "items", "revenue", "category_rank").orderBy(
         F.asc_nulls_last("category_name"), "category_rank", "product_id"
     )
+
+
+def order_payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments differ from their items' price and freight, known orders or not.
+
+    A missing side counts as 0.00, so the differences add up to all payments less all items.
+    """
+    line_value = F.coalesce("price", F.lit(0).cast(DEC)) + F.coalesce("freight_value", F.lit(0).cast(DEC))
+    billed = (
+        items.where(F.col("order_id").isNotNull()).groupBy("order_id")
+        .agg(F.count("*").alias("items"), F.sum(line_value).cast(DEC).alias("billed_value"))
+    )
+    sides = billed.join(payments_per_order(payments), "order_id", "full")
+    totals = sides.select(
+        "order_id",
+        *(F.coalesce(c, F.lit(0).cast("bigint")).alias(a) for c, a in (("items", "items"), ("payment_rows", "payments"))),
+        *(F.coalesce(F.col(c).cast(DEC), F.lit(0).cast(DEC)).alias(a) for c, a in (("billed_value", "billed_value"), ("paid", "paid_value"))),
+    )
+    differing = totals.where("paid_value != billed_value").withColumn(
+        "difference", (F.col("paid_value") - F.col("billed_value")).cast(DEC)
+    )
+    return differing.join(orders.select("order_id", "order_status"), "order_id", "left").select(
+        "order_id", "order_status", "items", "payments", "billed_value", "paid_value", "difference"
+    )
+
+
+def previous_sale_price(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every sold item with the price at which its product was last sold at an earlier time.
+
+    Sales of a product at one instant are reduced to the one that later items look back to. What
+    is sorted per product is one row for each instant, however often a best-seller is sold.
+    """
+    bought = orders.where(F.col("order_purchase_timestamp").isNotNull()).select("order_id", "order_purchase_timestamp")
+    path = run_folder(items.sparkSession, "sold-items")
+    items.select("order_id", "order_item_id", "product_id", "price").join(bought, "order_id").write.parquet(path)
+    sold = items.sparkSession.read.parquet(path)
+    instant = ["product_id", "order_purchase_timestamp"]
+    sale = F.struct("order_id", "order_item_id", "price")
+    last = sold.where(F.col("product_id").isNotNull()).groupBy(*instant).agg(F.max(sale).alias("sale"))
+    by_time = Window.partitionBy("product_id").orderBy("order_purchase_timestamp")
+    before = last.select(*instant, F.lag("sale").over(by_time).alias("before"))
+    return sold.join(before, instant, "left").select(
+        "order_id",
+        "order_item_id",
+        "product_id",
+        "price",
+        F.col("before.order_id").alias("previous_order_id"),
+        F.col("before.price").alias("previous_price"),
+        (F.col("price") - F.col("before.price")).cast("decimal(10,2)").alias("price_change"),
+    )

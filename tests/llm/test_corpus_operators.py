@@ -102,6 +102,28 @@ def test_license_names_equal_a_plain_search(spark):
     assert licenses.scan_licenses(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_license_notices_are_told_apart(spark):
+    granted = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}\n" \
+        "Public License as published by the Free Software Foundation; either version {} of the License, or later."
+    texts = {  # made-up documents around common notices
+        granted.format("General", "2"): "gpl,gpl-2.0",
+        granted.format("General", "3"): "gpl,gpl-3.0",
+        granted.format("Lesser General", "2.1"): "lgpl,lgpl-2.1",
+        granted.format("Affero General", "3"): "agpl,agpl-3.0",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0",
+        "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": "cc-by-nc-nd",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose\nwith or without fee is hereby granted": "isc",
+        # The same words in another order, and a sentence that shares many of them.
+        "any person of free charge granted hereby is permission to software this of copy a obtaining": "",
+        "The house is provided without any warranty, express or implied, as is the software of this kind.": "",
+    }
+    rows = {r.doc_id: r.labels for r in licenses.scan_licenses(documents(spark, list(texts))).collect()}
+    assert {t: rows[i] for i, t in enumerate(texts)} == texts
+
+
 def test_wrapped_license_sentences_are_found(spark):
     bsd = """# Redistribution and use in source and binary forms, with or without
 # modification, are permitted provided that the following conditions are met:"""

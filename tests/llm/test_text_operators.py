@@ -90,7 +90,10 @@ def test_secrets():
     assert secrets.redact(f"a secret={'ab' * 15} b") == "a [SECRET] b"
 
 
-@pytest.mark.parametrize("between", ["\n    ", "\r\n\t", "\\n", "\\r\\n", "\\\\n"])
+@pytest.mark.parametrize(
+    "between",
+    ["\n    ", "\r\n\t", "\\n", "\\r\\n", "\\\\n", "\n# ", "\n  // ", "\n-- ", "\n> ", '"\n  "', '\\n" +\n  "', "\\n' \\\n '"],
+)
 def test_keys_in_settings_files_are_found_whole(between):
     # Both keys are made up for this test.
     private = der(0x30, der(2, b"\x00") + b"".join(der(2, bytes([n + 1]) * 40) for n in range(8)))
@@ -105,6 +108,41 @@ def test_keys_in_settings_files_are_found_whole(between):
         assert secrets.redact(text) == text.replace(lines, "[SECRET]")
 
 
+def test_keys_of_all_kinds_are_found():
+    # Keys made up for this test, with the right structure only.
+    def numbers(sizes):
+        return b"".join(der(2, bytes([251 + i % 4]) * n) for i, n in enumerate(sizes))
+
+    scheme = der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")) + der(0x30, bytes(60)))
+    digest = der(0x30, der(6, bytes.fromhex("608648016503040201")) + der(5, b""))
+    keys = {
+        "dsa": der(0x30, der(2, b"\x00") + numbers([128, 20, 128, 128, 20])),
+        "encrypted": der(0x30, scheme + der(4, bytes(range(256)))),
+    }
+    for name, key in keys.items():
+        for encode in (base64.b64encode, base64.urlsafe_b64encode):
+            text = encode(key).decode()
+            for end in ("=", ""):
+                bare = text.rstrip("=") + end * (len(text) - len(text.rstrip("=")))
+                assert (4, 4 + len(bare), "der_key") in secrets.find_secrets(f"k = {bare} "), (name, end)
+    other = (der(0x30, digest + der(4, bytes(64))), der(0x30, der(2, b"\x00") + numbers([8, 8, 8, 8, 8])))
+    assert [secrets.is_der_private_key(x) for x in other] == [False, False]
+
+
+def test_base_secrets_equal_a_plain_scan(sf_mid, spark):
+    assign = r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    rng = random.Random(8)
+    parts = ["token", "PASSWD", "api_key", "Secret", ":", "=", " ", '"', "abc", "0123456789abcdef", "AKIA", "Q9" * 9, "é", "\n", "ſecret"]
+    texts = [r.text or "" for r in spark.read.parquet(f"{sf_mid}/documents.parquet").collect()]
+    texts += ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(2000)]
+    for text in texts:
+        wanted = [(*m.span(), "assign") for m in re.finditer(assign, text) if len(m[2]) >= 6]
+        wanted += [(*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        wanted += [(*m.span(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        found = [s for s in secrets.find_secrets(text) if s[2] in secrets.BASE_KINDS]
+        assert sorted(found) == sorted(wanted), text
+
+
 def test_secret_digests(spark):
     text = "token = " + "0a" * 20  # made up
     rows = {r.doc_id: r for r in secrets.span_digests(secrets.scan_secrets(table(spark, [None, text, ""]))).collect()}

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm.common import read_table
+from tradewind.llm.common import WORD, read_table
 from tradewind.llm.shingles import SHINGLE_WORDS, SIMILARITY, ShingleHasher
 
 ITEMS_PER_BLOCK = 100_000  # items searched for in one pass over the documents
@@ -119,9 +119,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = SIMILA
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, share: float = SIMILARITY) -> DataFrame:
-    """The documents in which no test item is found, with all their columns."""
+    """The documents in which no test item is found, with all their columns.
+
+    Items of fewer than five words, such as a plain "yes", don't tell a leak from chance, so they remove
+    nothing; :func:`find_leaks` reports them. Documents with null or empty texts stay.
+    """
     for items in _blocks(benchmark):
-        index = documents.sparkSession.sparkContext.broadcast(ItemIndex([r["text"] for r in items]))
+        texts = [r["text"] for r in items if len(WORD.findall(r["text"] or "")) >= SHINGLE_WORDS]
+        index = documents.sparkSession.sparkContext.broadcast(ItemIndex(texts))
         documents = documents.filter(F.size(_items_in("text", index, share)) == 0)
     return documents
 

@@ -1,15 +1,17 @@
-"""License scan: license names in a text, and text blocks that contain a known license sentence.
+"""License scan: license names in a text, and text blocks that contain a known license notice.
 
-Blocks and license sentences are compared as sets of words by an exact
-similarity join. A block is a line, or a run of words across lines that is long
-enough for a wrapped sentence. Words are ordered by how rare they are in the corpus. A block
-that holds enough of a sentence must hold one of the sentence's rarest words, so
+Blocks and notices are compared by their pairs of neighbouring words, so that words must stand in order,
+with an exact similarity join. A block is a run of words across lines that is long
+enough for any notice. Pairs are ordered by how rare they are in the corpus. A block
+that holds enough of a notice must hold one of the notice's rarest pairs, so
 only these prefixes are joined; length and position filters thin out the
-candidates, and the rest is compared in full. Everything is DataFrame expressions.
+candidates, and the rest is compared in full. Words that tell licenses apart, such as a version, can't be missing.
+Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,24 +26,56 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Sentences of common licenses, by label.
-SENTENCES = (
-    ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("apache-2.0", "you may not use this file except in compliance with the license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("gpl-3.0", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "the software is provided as is without warranty of any kind express or implied"),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-)
-CONTAINMENT = 0.8  # share of a sentence's words that a block must hold
+CONTAINMENT = 0.8  # share of a notice's word pairs that a block must hold
+
+
+def _notices() -> list[tuple[str, str, tuple[str, ...]]]:
+    """(label, notice, phrases in it that can't be missing) of common licenses."""
+    found = [
+        ("apache-2.0", "licensed under the apache license version 2 0", ("apache license", "version 2")),
+        ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", ()),
+        ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", ()),
+        ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ()),
+        ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", ("mozilla public", "v 2")),
+        ("unlicense", "this is free and unencumbered software released into the public domain", ()),
+        ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable", ()),
+    ]
+    conditions = {
+        "": "", "-sa": " sharealike", "-nd": " noderivatives", "-nc": " noncommercial",
+        "-nc-sa": " noncommercial sharealike", "-nc-nd": " noncommercial noderivatives",
+    }
+    for short, words in conditions.items():
+        for version in ("4 0 international", "3 0 unported"):
+            named = f"attribution{words} {version[0]}"
+            notice = f"licensed under a creative commons attribution{words} {version} license"
+            found.append((f"cc-by{short}", notice, ("creative commons", named)))
+            brief = f"cc by{short.replace('-', ' ')} {version[:3]}"
+            found.append((f"cc-by{short}", brief, (brief,)))
+    kinds = {"gpl": ("general", "2", "3"), "lgpl": ("lesser general", "2 1", "3"), "agpl": ("affero general", "3")}
+    for family, (kind, *versions) in kinds.items():
+        named = f"gnu {kind} public license"
+        found.append((family, f"under the terms of the {named}", (named,)))
+        for version in versions:
+            label = f"{family}-{version.replace(' ', '.') if ' ' in version else version + '.0'}"
+            granted = f"redistribute it and or modify it under the terms of the {named} as published by the free software foundation"
+            found += [
+                (label, f"{granted} either version {version} of the license", (named, f"version {version}")),
+                (label, f"licensed under the {named} version {version}", (f"{named} version {version}",)),
+                (label, f"licensed under the {named} v{version}", (f"{named} v{version}",)),
+            ]
+    return found
+
+
+def word_pairs(sentence: str) -> list[str]:
+    """Neighbouring words, each pair once, in order."""
+    words = sentence.split()
+    return list(dict.fromkeys(f"{a} {b}" for a, b in pairwise(words)))
+
+
+NOTICES = _notices()
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# What separates words, without the line break, and with it.
-GAPS_IN_LINE = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"
-LINE_GAPS = r" *\n[ \n]*"
+GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # what separates words
 
 
 def _count_words(spaced: Column) -> Column:
@@ -50,17 +84,14 @@ def _count_words(spaced: Column) -> Column:
 
 
 def find_names(documents: DataFrame, phrases: dict[str, str] | None = None) -> DataFrame:
-    """Per row: word count, places of license names, and the blocks that may hold a license sentence.
+    """Per row: word count, places of license names, and the blocks that may hold a license notice.
 
     Columns: doc_id, n_words, n_base, first_word, last_word, base_labels (array)
-    and blocks, the word sets of lines and of overlapping runs of words that hold at
-    least as many words of the sentences as the shortest needed overlap. Null texts count as empty.
+    and blocks, for overlapping runs of words the word pairs that occur in notices, where they are
+    as many as the shortest needed overlap. Null texts count as empty.
     """
     phrases = phrases or PHRASES
-    vocabulary = F.array(*map(F.lit, sorted({w for _, s in SENTENCES for w in s.split()})))
-    least = min(ceil(CONTAINMENT * len(set(s.split())) - 1e-9) for _, s in SENTENCES)
-    lines = F.regexp_replace(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), GAPS_IN_LINE, " ")
-    spaced = F.trim(F.regexp_replace("lines", LINE_GAPS, " "))
+    spaced = F.trim(F.regexp_replace(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), GAPS, " "))
     # Each word of a name needs a space on both sides, which neighbours may share.
     any_name = "(?<= )(?:" + "|".join(phrases) + ")(?= )"
     padded = F.concat(F.lit(" "), F.col("spaced"), F.lit(" "))
@@ -72,28 +103,35 @@ def find_names(documents: DataFrame, phrases: dict[str, str] | None = None) -> D
     )
     between = F.split(padded, any_name)
     label_of = F.create_map(*(F.lit(x) for pair in phrases.items() for x in pair))
-    sets = F.transform(F.split("lines", "\n"), lambda line: F.array_intersect(F.split(line, " "), vocabulary))
-    # Runs start every half sentence, so that the longest one fits into a run wherever it begins.
-    longest = max(len(s.split()) for _, s in SENTENCES)
+    vocabulary = F.array(*map(F.lit, sorted({p for _, notice, _ in NOTICES for p in word_pairs(notice)})))
+    least = min(ceil(CONTAINMENT * len(word_pairs(notice)) - 1e-9) for _, notice, _ in NOTICES)
+    # Runs start every half notice, so that the longest one fits into a run wherever it begins.
+    longest = max(len(notice.split()) for _, notice, _ in NOTICES)
     step = longest // 2
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
     runs = F.transform(
-        F.sequence(F.lit(1), F.size("words"), F.lit(step)),
-        lambda at: F.array_intersect(F.slice("words", at, F.lit(longest + step)), vocabulary),
+        F.sequence(F.lit(1), F.size("pairs"), F.lit(step)),
+        lambda at: F.array_intersect(F.slice("pairs", at, F.lit(longest + step)), vocabulary),
     )
-    # Only texts that hold enough words of some sentence, anywhere, can have a run that does.
-    wanted = [sorted(set(s.split())) for _, s in SENTENCES]
+    # Only texts with a phrase that can't be missing, or enough words of some notice, can have a run that matches.
     possible = F.lit(False)
-    for words in wanted:
-        held = F.size(F.array_intersect("held", F.array(*map(F.lit, words))))
-        possible = possible | (held >= ceil(CONTAINMENT * len(words) - 1e-9))
-    runs = F.when(possible, runs).otherwise(F.array().cast("array<array<string>>"))
+    for phrase in sorted({" ".join(needed[0].split()[:2]) for _, _, needed in NOTICES if needed}):
+        possible = possible | F.contains("spaced", F.lit(phrase))
+    for _, notice, needed in NOTICES:
+        if not needed:
+            words = sorted(set(notice.split()))
+            held = F.size(F.array_intersect("held", F.array(*map(F.lit, words))))
+            # Each missing word breaks a pair at least.
+            may_miss = int((1 - CONTAINMENT) * len(word_pairs(notice)) + 1e-9)
+            possible = possible | (held >= len(words) - may_miss)
+    open_words = F.array(*map(F.lit, sorted({w for _, notice, needed in NOTICES if not needed for w in notice.split()})))
     found = F.size("names") > 0
     return (
-        documents.select("doc_id", lines.alias("lines"))
-        .withColumn("spaced", spaced)
+        documents.select("doc_id", spaced.alias("spaced"))
         .withColumn("names", names)
         .withColumn("words", F.split("spaced", " "))
-        .withColumn("held", F.array_intersect("words", vocabulary))
+        .withColumn("held", F.array_intersect("words", open_words))
+        .withColumn("pairs", F.when(possible, pairs).otherwise(F.array().cast("array<string>")))
         .select(
             "doc_id",
             _count_words(F.col("spaced")).cast("long").alias("n_words"),
@@ -108,43 +146,47 @@ def find_names(documents: DataFrame, phrases: dict[str, str] | None = None) -> D
             .cast("long")
             .alias("last_word"),
             F.array_sort(F.array_distinct(F.transform("names", lambda n: label_of[n]))).alias("base_labels"),
-            F.filter(F.concat(sets, runs), lambda words: F.size(words) >= least).alias("blocks"),
+            F.when(F.size("pairs") > 0, F.filter(runs, lambda run: F.size(run) >= least))
+            .otherwise(F.array().cast("array<array<string>>"))
+            .alias("blocks"),
         )
     )
 
 
-def match_sentences(blocks: DataFrame, sentences: tuple[tuple[str, str], ...] = SENTENCES) -> DataFrame:
-    """(doc_id, label, containment) of every block that holds enough of a sentence.
+def match_notices(blocks: DataFrame) -> DataFrame:
+    """(doc_id, label, containment) of every block that holds enough of a notice.
 
-    ``blocks`` has doc_id and words, the block's set of words.
+    ``blocks`` has doc_id and pairs, the block's set of word pairs.
     """
     spark = blocks.sparkSession
-    # Sentences are a fixed short list, so their words and what is joined to them stay small.
+    # Notices are a fixed short list, so their pairs and what is joined to them stay small.
     listed = spark.createDataFrame(
-        [(i, label, sorted(set(s.split()))) for i, (label, s) in enumerate(sentences)],
-        "sentence int, label string, words array<string>",
-    )
-    rarity = (
-        blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
+        [
+            (i, label, word_pairs(notice), [p for phrase in needed for p in word_pairs(phrase)])
+            for i, (label, notice, needed) in enumerate(NOTICES)
+        ],
+        "notice int, label string, pairs array<string>, needed array<string>",
     )
+    rarity = blocks.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("uses"))
     ordered = (
-        listed.select("sentence", "label", F.explode("words").alias("word"))
-        .join(rarity, "word", "left")
-        .groupBy("sentence", "label")
-        .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "word"))).alias("order"))
-        .select("sentence", "label", F.transform("order", lambda w: w["word"]).alias("wanted"))
-        .withColumn("need", F.ceil(F.size("wanted") * F.lit(CONTAINMENT) - 1e-9).cast("int"))
+        listed.select("notice", "label", "needed", F.explode("pairs").alias("pair"))
+        .join(rarity, "pair", "left")
+        .groupBy("notice", "label", "needed")
+        .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "pair"))).alias("order"))
+        .select("notice", "label", "needed", F.transform("order", lambda w: w["pair"]).alias("wanted"))
+        .withColumn("least", F.ceil(F.size("wanted") * F.lit(CONTAINMENT) - 1e-9).cast("int"))
     )
     prefixes = ordered.select(
-        "*", F.posexplode(F.slice("wanted", F.lit(1), F.size("wanted") - F.col("need") + 1)).alias("place", "word")
+        "*", F.posexplode(F.slice("wanted", F.lit(1), F.size("wanted") - F.col("least") + 1)).alias("place", "pair")
     )
-    candidates = blocks.select("doc_id", "words", F.explode("words").alias("word")).join(F.broadcast(prefixes), "word")
-    overlap = F.size(F.array_intersect("words", "wanted"))
+    candidates = blocks.select("doc_id", "pairs", F.explode("pairs").alias("pair")).join(F.broadcast(prefixes), "pair")
+    overlap = F.size(F.array_intersect("pairs", "wanted"))
     return (
-        candidates.filter(F.size("words") >= F.col("need"))  # length
-        .filter(F.size("wanted") - F.col("place") >= F.col("need"))  # what can still match from this place on
+        candidates.filter(F.size("pairs") >= F.col("least"))  # length
+        .filter(F.size("wanted") - F.col("place") >= F.col("least"))  # what can still match from this place on
+        .filter(F.size(F.array_except("needed", "pairs")) == 0)
         .withColumn("overlap", overlap)
-        .filter(F.col("overlap") >= F.col("need"))
+        .filter(F.col("overlap") >= F.col("least"))
         .groupBy("doc_id", "label")
         .agg(F.max(F.col("overlap") / F.size("wanted")).alias("containment"))
     )
@@ -153,13 +195,13 @@ def match_sentences(blocks: DataFrame, sentences: tuple[tuple[str, str], ...] =
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """One row per document with its license names, labels and a score.
 
-    ``labels`` adds what sentences show to the names' labels. ``score`` is 1 for a
-    document that names a license, else the largest share of a sentence found.
+    ``labels`` adds what notices show to the names' labels. ``score`` is 1 for a
+    document that names a license, else the largest share of a notice found.
     Rows that share a doc_id share their labels; with a null doc_id, only names count.
     """
     found = written(find_names(documents), "license-names")
     matched = (
-        match_sentences(found.select("doc_id", F.explode("blocks").alias("words")))
+        match_notices(found.select("doc_id", F.explode("blocks").alias("pairs")))
         .groupBy("doc_id")
         .agg(F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
     )
@@ -177,5 +219,5 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """License names and sentences of every document."""
+    """License names and notices of every document."""
     return scan_licenses(read_table(spark, folder, "documents"))

@@ -32,13 +32,28 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Between base64 lines: a line break and an indent, or a break that a string escapes as \n or \r\n.
-BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*"
-# Base64 over one or more full lines, as in key files, or one long run. The n of an escaped break is no part of it.
-BASE64 = re.compile(
-    r"(?:(?<=\\n)|(?<![A-Za-z0-9+/])(?!(?<=\\)[nr]))(?:[A-Za-z0-9+/]{60,76}" + BREAK + r")*[A-Za-z0-9+/]{32,}={0,2}"
+# Between base64 lines: a line break with an indent, comment marks or quotes of a string that
+# goes on in the next line, or a break that a string escapes as \n or \r\n.
+BREAK = (
+    r"""(?:(?:\\+r)?(?:\\+n)?["']?[ \t]*[+,;.\\]?[ \t]*\r?\n[ \t]*(?:[#*;>%]+[ \t]*|//+[ \t]+|--+[ \t]+)?["']?"""
+    r"""|(?:\\+r)?\\+n[ \t]*)"""
 )
-BASE64_TAIL = re.compile(BREAK + r"[A-Za-z0-9+/]{1,31}={0,2}(?![A-Za-z0-9+/])")
+BREAKS = re.compile(BREAK)
+
+
+def _key_text(letters: str) -> tuple[re.Pattern, re.Pattern]:
+    """Base64 over one or more full lines, or one long run, that starts as a key does; and its short last line."""
+    # The first letter comes before the checks of what is around it, since that is fast to search for.
+    start = rf"[Mb](?:(?<=\\n[Mb])|(?<![{letters}][Mb]))(?:(?<=M)[A-P]|(?<=b)3Bl)"
+    lines = rf"(?:[{letters}]{{56,74}}{BREAK}(?:[{letters}]{{60,76}}{BREAK})*)?"
+    return (
+        re.compile(rf"{start}{lines}[{letters}]{{28,}}={{0,2}}"),
+        re.compile(rf"{BREAK}(?!--)[{letters}]{{1,31}}={{0,2}}(?![{letters}])"),
+    )
+
+
+BASE64 = (_key_text("A-Za-z0-9+/"), _key_text("A-Za-z0-9_-"))
+PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))  # PKCS #5 and #12
 HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -56,26 +71,39 @@ def _der_field(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
     return (tag, at, at + length) if at + length <= end else None
 
 
-def is_der_private_key(data: bytes) -> bool:
-    """Whether ``data`` is a DER sequence of a private key: RSA, elliptic curve or PKCS #8."""
+def _der_fields(data: bytes) -> list[tuple[int, bytes]] | None:
+    """(tag, content) of the fields of a DER sequence that fills ``data``; None if lengths don't fit."""
     outer = _der_field(data, 0, len(data))
     if outer is None or outer[0] != 0x30 or outer[2] != len(data):
-        return False
+        return None
     fields, at = [], outer[1]
     while at < outer[2]:
         field = _der_field(data, at, outer[2])
         if field is None:
-            return False
+            return None
         fields.append((field[0], data[field[1] : field[2]]))
         at = field[2]
+    return fields
+
+
+def is_der_private_key(data: bytes) -> bool:
+    """Whether ``data`` is a DER private key: RSA, DSA, elliptic curve or PKCS #8, encrypted or not."""
+    fields = _der_fields(data)
+    if fields is None or len(fields) < 2:
+        return False
     tags = [tag for tag, _ in fields]
-    if len(fields) < 2 or tags[0] != 0x02 or fields[0][1] not in (b"\x00", b"\x01"):
+    if tags == [0x30, 0x04]:  # a password scheme, then the encrypted key
+        scheme = _der_field(fields[0][1], 0, len(fields[0][1]))
+        return scheme is not None and scheme[0] == 0x06 and fields[0][1][scheme[1] :].startswith(PASSWORD_SCHEMES)
+    if tags[0] != 0x02 or fields[0][1] not in (b"\x00", b"\x01"):
         return False
     if tags[1] == 0x30:  # algorithm, then the key itself
         algorithm = _der_field(fields[1][1], 0, len(fields[1][1]))
         return algorithm is not None and algorithm[0] == 0x06 and tags[2:3] == [0x04]
     if tags[1] == 0x04:  # an elliptic-curve scalar
         return fields[0][1] == b"\x01" and len(fields[1][1]) >= 16
+    if tags == [0x02] * 6:  # the numbers of a DSA key: a long prime, a shorter one, and so on
+        return len(fields[1][1]) >= 64 and len(fields[2][1]) >= 20
     return len(fields) >= 9 and set(tags[:9]) == {0x02}  # the nine numbers of an RSA key
 
 
@@ -118,19 +146,22 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     if "AKIA" in text:
         found += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     found += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    at = 0
-    while m := BASE64.search(text, at):
-        tail = BASE64_TAIL.match(text, m.end()) if "=" not in m[0] else None
-        at = tail.end() if tail else m.end()
-        for end in dict.fromkeys((at, m.end())):
-            body = re.sub(r"\\+[nr]|\s", "", text[m.start() : end])
-            try:
-                kind = _key_kind(base64.b64decode(body + "=" * (-len(body) % 4)))
-            except binascii.Error:
-                continue
-            if kind:
-                found.append((m.start(), end, kind))
-                break
+    keys = set()
+    for lines, last_line in BASE64:
+        at = 0
+        while m := lines.search(text, at):
+            tail = last_line.match(text, m.end()) if "=" not in m[0] else None
+            at = tail.end() if tail else m.end()
+            for end in dict.fromkeys((at, m.end())):
+                body = BREAKS.sub("", text[m.start() : end]).rstrip("=")
+                try:
+                    kind = _key_kind(base64.b64decode(body + "=" * (-len(body) % 4), b"-_" if "-" in body or "_" in body else None))
+                except binascii.Error:
+                    continue
+                if kind:
+                    keys.add((m.start(), end, kind))
+                    break
+    found += keys
     for m in HEX_BYTES.finditer(text):
         if kind := _key_kind(bytes.fromhex(m[0])):
             found.append((*m.span(), kind))

@@ -5,10 +5,9 @@ into more cells than two linked sets can have differences, so linked sets agree
 whole cell. Sets that share a cell are compared with the cell's best known member, and
 what is linked that way makes up a group.
 
-For each group, the matrix stores the union of its members' tokens. It bounds what a set
-can have in common with other groups: most sets share too little with any of them, whatever their
-members look like. Only groups that may still hold a partner are opened, and
-their members that share a cell with the set are compared in full. No pairs within a group are made.
+For each group, the matrix stores the union of its members' tokens, as a row of bits. It bounds what a set
+can have in common with the group, whatever its members look like. Only groups that may still hold a partner are
+opened, and their members that share a cell with the set are compared. No pairs within a group are made.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from tradewind.llm.shingles import ShingleHasher, mixed
 WIDTH = 4  # words of a shingle
 PERCENT = 85  # linked sets share at least this much of their union
 FILTER_BITS = 2**24  # fixed, so that the filter can be sent to every task: 2 MB
+MATRIX_BITS = 2048  # columns of the token-group matrix; tokens share them by hash, which only loosens the bounds
 LEVELS = 8  # ways to cut a set that has many empty cells
 
 
@@ -164,8 +164,15 @@ def _shared_cells(drawn: DataFrame) -> DataFrame:
     return cells.select(F.explode("keys").alias("cell"), "print", "size").distinct().join(shared, "cell")
 
 
+def _matrix_row(tokens: np.ndarray) -> np.ndarray:
+    """The columns of a set's tokens as bits of 64-bit words."""
+    columns = np.zeros(MATRIX_BITS, dtype=np.uint8)
+    columns[tokens % np.uint64(MATRIX_BITS)] = 1
+    return np.packbits(columns).view(np.int64)
+
+
 def _token_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """(id, tokens) of the sets listed in ``ids`` (id, print, print2)."""
+    """(id, tokens, size, bits) of the sets listed in ``ids`` (id, print, print2); ``bits`` is a row of the matrix."""
     known = _may_hold(ids.select(F.col("id").alias("value")))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,12 +183,17 @@ def _token_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
                 rows = batch.iloc[at : at + 500]
                 sets = [tokens.of(t) for t in rows["text"]]
                 first, second = zip(*map(_prints, sets), strict=True)
-                sets = [s.view(np.int64) for s in sets]
-                yield pd.DataFrame({"id": rows["doc_id"], "print": first, "print2": second, "tokens": sets})
+                bits = [_matrix_row(s) for s in sets]
+                size, sets = [len(s) for s in sets], [s.view(np.int64) for s in sets]
+                yield pd.DataFrame(
+                    {"id": rows["doc_id"], "print": first, "print2": second, "tokens": sets, "size": size, "bits": bits}
+                )
 
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("place"))
-    found = texts.mapInPandas(hashed, "id bigint, print bigint, print2 bigint, tokens array<bigint>")
-    return found.join(ids, ["id", "print", "print2"], "left_semi").select("id", "tokens")
+    found = texts.mapInPandas(
+        hashed, "id bigint, print bigint, print2 bigint, tokens array<bigint>, size bigint, bits array<bigint>"
+    )
+    return found.join(ids, ["id", "print", "print2"], "left_semi").select("id", "tokens", "size", "bits")
 
 
 def _least_overlap(first: Column, second: Column, percent: int) -> Column:
@@ -189,8 +201,22 @@ def _least_overlap(first: Column, second: Column, percent: int) -> Column:
     return F.ceil(F.lit(percent) * (first + second) / F.lit(100 + percent) - 1e-9)
 
 
+def _most_shared(size: Column, bits: Column, others: Column) -> Column:
+    """How many tokens of a set can be among others at most: each column that only the set uses holds a missing one."""
+    alone = F.zip_with(bits, others, lambda a, b: F.bit_count(a.bitwiseAND(F.bitwise_not(b))))
+    return size - F.aggregate(alone, F.lit(0), lambda total, n: total + n)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are linked, by comparing them in full."""
+    """The pairs (a, b) whose sets are linked: those that the matrix doesn't rule out are compared in full."""
+    for end in ("a", "b"):
+        rows = sets.select(F.col("id").alias(end), F.col("size").alias(f"{end}_size"), F.col("bits").alias(f"{end}_bits"))
+        pairs = pairs.join(rows, end)
+    needed = _least_overlap(F.col("a_size"), F.col("b_size"), percent)
+    pairs = pairs.filter(F.least("a_size", "b_size") >= needed)
+    pairs = pairs.filter(_most_shared(F.col("a_size"), F.col("a_bits"), F.col("b_bits")) >= needed)
+    pairs = pairs.filter(_most_shared(F.col("b_size"), F.col("b_bits"), F.col("a_bits")) >= needed)
+    pairs = written(pairs.select("a", "b"), "possible-links")
     first = sets.select(F.col("id").alias("a"), F.col("tokens").alias("a_tokens"))
     second = sets.select(F.col("id").alias("b"), F.col("tokens").alias("b_tokens"))
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
@@ -207,13 +233,14 @@ def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame
     mixed_cells = placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = written(placed.join(mixed_cells.filter("low < high").select("cell"), "cell"), "cells-of-groups")
     apart = written(placed.select("id", "size", "component").distinct(), "sets-of-groups")
-    tokens = written(sets.join(apart, "id").select("id", "size", "component", F.explode("tokens").alias("token")), "tokens")
-    # The token-group matrix: a row for each token of a group's union.
-    matrix = written(tokens.select("token", "component").distinct(), "token-groups")
-    others = matrix.groupBy("token").agg(F.count("*").alias("holders")).filter("holders > 1").select("token")
-    # What a set shares with all other groups together bounds what it shares with one of their members,
-    # and so how large a linked partner can be.
-    outside = tokens.join(others, "token", "left_semi").groupBy("id").agg(F.count("*").alias("outside"))
+    # What a set shares with all other groups together bounds how large a linked partner can be.
+    tokens = sets.select("id", F.explode("tokens").alias("token")).join(apart.select("id", "component"), "id")
+    others = written(
+        tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .filter("low < high").select("token"),
+        "shared-tokens",
+    )
+    outside = tokens.join(others, "token").groupBy("id").agg(F.count("*").alias("outside"))
     largest = F.floor(F.col("outside") * (100 + percent) / percent - F.col("size") + 1e-9)
     hopeful = written(
         outside.join(apart, "id").withColumn("largest", largest).filter(100 * F.col("largest") >= percent * F.col("size"))
@@ -235,10 +262,12 @@ def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame
         "pairs-between-groups",
     )
     asked = pairs.groupBy("a", "component").agg(F.min("needed").alias("needed"))
-    wanted = asked.join(tokens.select(F.col("id").alias("a"), "token"), "a")
+    own = sets.select("id", "size", "bits")
+    words = [F.bit_or(F.col("bits")[i]) for i in range(MATRIX_BITS // 64)]
+    matrix = own.join(apart.select("id", "component"), "id").groupBy("component").agg(F.array(*words).alias("union"))
     opened = (
-        wanted.join(matrix, ["token", "component"]).groupBy("a", "component", "needed").agg(F.count("*").alias("held"))
-        .filter("held >= needed").select("a", "component")
+        asked.join(own.withColumnRenamed("id", "a"), "a").join(matrix, "component")
+        .filter(_most_shared(F.col("size"), F.col("bits"), F.col("union")) >= F.col("needed")).select("a", "component")
     )
     return _linked(pairs.join(opened, ["a", "component"]).select("a", "b"), sets, percent)
 
@@ -266,7 +295,6 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT) -> DataFram
     centres = centred.groupBy("cell").agg(F.max(F.struct("reach", "id", "size")).alias("centre"))
     pairs = (
         members.join(centres, "cell").filter("id != centre.id")
-        .filter(100 * F.least("size", "centre.size") >= percent * F.greatest("size", "centre.size"))
         .select(F.col("id").alias("a"), F.col("centre.id").alias("b")).distinct()
     )
     links = written(_linked(pairs, sets, percent), "links-to-centres")

@@ -32,6 +32,7 @@ NORMAL, UNKNOWN, BYTE = 1, 2, 6  # piece types of the model file
 END, STRANGE = 0, 1  # character codes: between words; in no piece
 GROUP = 4  # characters compared at once
 NEVER = np.int64(2**40)
+ROWS = 1000  # texts encoded at a time, and returned at once to free their memory
 
 
 class SubwordModel:
@@ -308,12 +309,11 @@ def subword_ids(text: Column | str, model_file: bytes) -> Column:
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         cache = known_words(shared.value)
         for batch in texts:
-            out = []
-            for at in range(0, len(batch), 1000):
-                units = [units_of(t or "") for t in batch.iloc[at : at + 1000]]
+            for at in range(0, len(batch), ROWS):
+                units = [units_of(t or "") for t in batch.iloc[at : at + ROWS]]
                 cache.prepare(u for text_units in units for u in text_units)
-                out += [np.frombuffer(b"".join(map(cache.__getitem__, u)), dtype=np.int32) for u in units]
-            yield pd.Series(out, dtype=object)
+                ids = [np.frombuffer(b"".join(map(cache.__getitem__, u)), dtype=np.int32) for u in units]
+                yield pd.Series(ids, dtype=object)
 
     return encode(text)
 
@@ -326,7 +326,9 @@ def subword_text(ids: Column | str, model_file: bytes) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         decoder = SubwordDecoder(shared.value)
         for batch in batches:
-            yield pd.Series(["" if i is None else decoder.decode(i) for i in batch], dtype=object)
+            for at in range(0, len(batch), ROWS):
+                rows = batch.iloc[at : at + ROWS]
+                yield pd.Series(["" if i is None else decoder.decode(i) for i in rows], dtype=object)
 
     return decode(ids)
 

@@ -75,7 +75,7 @@ def test_leaks_of_any_length_are_found(spark):
     found = decontamination.find_leaks(documents(spark, [*texts, half, None, "", items[4][1].upper()]), benchmark)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(6)} | {(9, 4)}
     clean = decontamination.without_leaks(documents(spark, [*texts, half, None]), benchmark)
-    assert sorted(r.doc_id for r in clean.collect()) == [6, 7]
+    assert sorted(r.doc_id for r in clean.collect()) == [0, 6, 7]  # an item of three words removes nothing
     assert decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 

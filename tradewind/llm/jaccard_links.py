@@ -292,12 +292,13 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT) -> DataFram
     used = members.groupBy("cell").agg(F.count("*").alias("members"))
     reach = members.join(used, "cell").groupBy("id").agg(F.sum("members").alias("reach"))
     centred = members.join(written(reach, "reach"), "id")
-    centres = centred.groupBy("cell").agg(F.max(F.struct("reach", "id", "size")).alias("centre"))
-    pairs = (
-        members.join(centres, "cell").filter("id != centre.id")
-        .select(F.col("id").alias("a"), F.col("centre.id").alias("b")).distinct()
-    )
-    links = written(_linked(pairs, sets, percent), "links-to-centres")
+    centres = centred.groupBy("cell").agg(F.max(F.struct("reach", "id")).alias("centre"))
+    near = members.join(centres, "cell").filter("id != centre.id").select("id", "centre").distinct()
+    # Each set is compared with its best centre, and only with the others if that isn't linked to it.
+    best = near.groupBy("id").agg(F.max("centre")["id"].alias("b")).withColumnRenamed("id", "a")
+    links = written(_linked(best, sets, percent), "links-to-centres")
+    more = near.select(F.col("id").alias("a"), F.col("centre.id").alias("b")).join(links, "a", "left_anti")
+    links = links.unionAll(written(_linked(more.join(best, ["a", "b"], "left_anti"), sets, percent), "more-links-to-centres"))
     groups = written(components(links), "linked-groups")
     between = written(_links_between_groups(members, groups, sets, percent), "links-between-groups")
     joined = written(components(links.unionAll(between)), "joined-groups")

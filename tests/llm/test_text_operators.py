@@ -162,6 +162,8 @@ def test_subwords_equal_the_library_and_decode(spark):
         assert row.ids == library.encode(texts[row.doc_id] or ""), texts[row.doc_id]
         assert row.n_tokens == len(row.ids)
         assert row.restored or "▁" in texts[row.doc_id]
+    decoded = table(spark, texts).select("text", subwords.subword_text(subwords.subword_ids("text", model), model).alias("back"))
+    assert all(r.back == (r.text or "") for r in decoded.collect() if "▁" not in (r.text or ""))
     assert subwords.encode_documents(table(spark, texts).limit(0), model).count() == 0
 
 

@@ -44,7 +44,7 @@ class BoundedCache(dict):
     Lookups of known keys run at C speed through ``map(cache.__getitem__, keys)``.
     """
 
-    def __init__(self, compute, limit: int = 400_000) -> None:
+    def __init__(self, compute, limit: int = 150_000) -> None:
         super().__init__()
         self._compute = compute
         self._limit = limit
@@ -63,7 +63,7 @@ class BatchCache(dict):
     stays bounded whatever the texts hold.
     """
 
-    def __init__(self, compute_many, limit: int = 400_000) -> None:
+    def __init__(self, compute_many, limit: int = 150_000) -> None:
         super().__init__()
         self._compute_many = compute_many
         self._limit = limit

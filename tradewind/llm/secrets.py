@@ -208,7 +208,8 @@ def redacted(text: Column | str) -> Column:
     @F.pandas_udf("string")
     def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series([redact(t) for t in batch], dtype=object)
+            for at in range(0, len(batch), 1000):  # returned at once to free their memory
+                yield pd.Series([redact(t) for t in batch.iloc[at : at + 1000]], dtype=object)
 
     return clean(text)
 

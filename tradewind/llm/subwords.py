@@ -301,6 +301,12 @@ class SubwordDecoder:
         return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+def _encoded(texts: pd.Series, cache: BatchCache) -> list[np.ndarray]:
+    units = [units_of(t or "") for t in texts]
+    cache.prepare(u for text_units in units for u in text_units)
+    return [np.frombuffer(b"".join(map(cache.__getitem__, u)), dtype=np.int32) for u in units]
+
+
 def subword_ids(text: Column | str, model_file: bytes) -> Column:
     """The ids of a text column as an array; null and empty texts have none."""
     shared = SparkSession.active().sparkContext.broadcast(SubwordModel(model_file))  # a few MB
@@ -310,10 +316,24 @@ def subword_ids(text: Column | str, model_file: bytes) -> Column:
         cache = known_words(shared.value)
         for batch in texts:
             for at in range(0, len(batch), ROWS):
-                units = [units_of(t or "") for t in batch.iloc[at : at + ROWS]]
-                cache.prepare(u for text_units in units for u in text_units)
-                ids = [np.frombuffer(b"".join(map(cache.__getitem__, u)), dtype=np.int32) for u in units]
-                yield pd.Series(ids, dtype=object)
+                yield pd.Series(_encoded(batch.iloc[at : at + ROWS], cache), dtype=object)
+
+    return encode(text)
+
+
+def subword_round_trip(text: Column | str, model_file: bytes) -> Column:
+    """The ids of a text column, and whether decoding them gives the text back, in one pass."""
+    shared = SparkSession.active().sparkContext.broadcast(SubwordModel(model_file))  # a few MB
+
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        cache, decoder = known_words(shared.value), SubwordDecoder(shared.value)
+        for batch in texts:
+            for at in range(0, len(batch), ROWS):
+                rows = batch.iloc[at : at + ROWS]
+                ids = _encoded(rows, cache)
+                restored = [decoder.decode(i) == (t or "") for i, t in zip(ids, rows, strict=True)]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": restored})
 
     return encode(text)
 
@@ -338,15 +358,8 @@ def encode_documents(documents: DataFrame, model_file: bytes) -> DataFrame:
 
     A null text has no ids and counts as an empty one.
     """
-    encoded = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "ids", subword_ids("text", model_file)
-    )
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (subword_text("ids", model_file) == F.col("text")).alias("restored"),
-    )
+    encoded = documents.select("doc_id", subword_round_trip("text", model_file).alias("done"))
+    return encoded.select("doc_id", "done.ids", F.size("done.ids").cast("long").alias("n_tokens"), "done.restored")
 
 
 def document_subwords(spark: SparkSession, folder: str) -> DataFrame:

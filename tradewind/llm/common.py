@@ -75,5 +75,6 @@ class BatchCache(dict):
         if len(self) + len(new) > self._limit:
             self.clear()
             new = list(words)
-        if new:
-            self.update(zip(new, self._compute_many(new), strict=True))
+        for at in range(0, len(new), 20_000):  # what computing takes stays small too
+            some = new[at : at + 20_000]
+            self.update(zip(some, self._compute_many(some), strict=True))

@@ -38,8 +38,11 @@ def normalize_columns(df: DataFrame, cols: list[str] | tuple[str, ...] | None =
     return df.withColumns({c: normalize_text(c) for c in cols})
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """Typed orders with whole delivery days and a late flag; every row kept."""
+def clean_orders(raw: DataFrame, *others: str) -> DataFrame:
+    """Typed orders with whole delivery days and a late flag; every row kept.
+
+    ``others`` names further columns to keep, unchanged.
+    """
     parsed = raw.withColumns({c: parse_timestamp(c) for c in ORDER_TIMESTAMPS})
     return parsed.select(
         "order_id",
@@ -48,6 +51,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
         *ORDER_TIMESTAMPS,
         delivery_days("order_purchase_timestamp", "order_delivered_customer_date").alias("delivery_days"),
         late_flag("order_delivered_customer_date", "order_estimated_delivery_date").alias("is_late"),
+        *others,
     )
 
 

@@ -265,13 +265,13 @@ def violation_flag(column: str) -> str:
     return f"_bad_{column}"
 
 
-def conform(cleaned: DataFrame, table: TableSpec) -> DataFrame:
+def conform(cleaned: DataFrame, table: TableSpec, others: tuple[str, ...] = ()) -> DataFrame:
     """Convert a cleaned table to warehouse types.
 
     Adds one boolean ``_bad_<column>`` per converted column: true when its
     non-null value does not fit the warehouse type, precision or length.
-    Missing columns are filled with typed nulls. Only plain expressions are
-    used, so the conversion compiles into the scan's generated code.
+    Missing columns are filled with typed nulls; ``others`` names further columns to keep, unchanged. Only plain
+    expressions are used, so the conversion compiles into the scan's generated code.
     """
     df = cleaned
     if table.normalize:
@@ -285,7 +285,7 @@ def conform(cleaned: DataFrame, table: TableSpec) -> DataFrame:
         v, bad = _convert(df, spec)
         values.append(v.cast(spec.spark_type).alias(spec.name))
         flags.append(bad.alias(violation_flag(spec.name)))
-    return df.select(*values, *flags)
+    return df.select(*values, *flags, *others)
 
 
 CONFLICT = "key held by different rows"

@@ -7,12 +7,14 @@ is pre-aggregated map-side instead of dragging its lines through the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.numbers import percent_of
-from tradewind.functions.timestamps import delivery_days, year_month
+from tradewind.functions.text import normalize_text
+from tradewind.functions.timestamps import delivery_days, parse_timestamp, year_month
 from tradewind.operators.ranking import global_rank
+from tradewind.session import write_and_read
 
 DEC = "decimal(20,2)"
 
@@ -241,3 +243,76 @@ def interstate_shipment_flows(
     return g.withColumn("same_state", same).orderBy(
         F.desc("items"), F.asc_nulls_last("seller_state"), F.asc_nulls_last("customer_state")
     )
+
+
+def order_backlog_by_day(orders: DataFrame) -> DataFrame:
+    """Open orders at the end of each day, by the stage that they wait in.
+
+    Canceled and unavailable orders, and delivered ones without a delivery time, are left out. Every
+    order adds one to a stage on the day it enters it and takes one away on the day it leaves, so
+    only the changes per day are summed up.
+    """
+    status = F.coalesce("order_status", F.lit(""))
+    delivered = F.col("order_delivered_customer_date")
+    open_or_done = ~status.isin("canceled", "unavailable") & ((status != "delivered") | delivered.isNotNull())
+    never = F.lit("9999-12-31").cast("date")
+    steps = ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
+    days = orders.where(F.col("order_purchase_timestamp").isNotNull() & open_or_done).select(
+        F.col("order_purchase_timestamp").cast("date").alias("bought"),
+        *(F.coalesce(F.col(c).cast("date"), never).alias(a) for c, a in zip(steps, ("approved", "sent", "arrived"), strict=True)),
+    )
+    # From when until when an order is in each stage; a later milestone ends all stages before it.
+    stages = {
+        "awaiting_approval": (F.col("bought"), F.least("approved", "sent", "arrived")),
+        "awaiting_handover": (F.greatest("bought", "approved"), F.least("sent", "arrived")),
+        "in_transit": (F.greatest("bought", "sent"), F.col("arrived")),
+    }
+    moves = [F.struct(F.col("bought").alias("day"), F.lit("bought").alias("stage"), F.lit(1).alias("change"))]
+    for stage, (start, end) in stages.items():
+        for day, change in ((start, 1), (end, -1)):
+            moves.append(F.when(start < end, F.struct(day.alias("day"), F.lit(stage).alias("stage"), F.lit(change).alias("change"))))
+    changes = days.select(F.inline(F.array_compact(F.array(*moves)))).groupBy("day").agg(
+        *(F.sum(F.when(F.col("stage") == s, F.col("change")).otherwise(0)).alias(s) for s in ("bought", *stages))
+    )
+    changes = write_and_read(changes, "backlog-changes")
+    span = changes.where("bought > 0").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day")  # one row per calendar day
+    counted = calendar.join(changes, "day", "left").select(
+        "day", *(F.coalesce(F.sum(s).over(so_far), F.lit(0)).cast("bigint").alias(s) for s in stages)
+    )
+    return counted.withColumn("open_orders", F.col("awaiting_approval") + F.col("awaiting_handover") + F.col("in_transit"))
+
+
+def payment_approval_delay(events: DataFrame) -> DataFrame:
+    """Time from the first request of each payment to its approval, and how often it was declined in between.
+
+    Approvals dated before the request don't count. Events without an order, payment number or readable time are left out.
+    """
+    payment = ["order_id", "payment_sequential"]
+    events = events.distinct().select(
+        normalize_text("order_id").alias("order_id"),
+        "payment_sequential",
+        normalize_text("event_type").alias("event_type"),
+        parse_timestamp("event_time").alias("event_time"),
+    )
+    events = write_and_read(events.na.drop(subset=[*payment, "event_time"]), "payment-events")
+
+    def time_of(kind: str) -> Column:
+        return F.min(F.when(F.col("event_type") == kind, F.col("event_time")))
+
+    requests = events.groupBy(*payment).agg(time_of("requested").alias("requested_at")).where("requested_at is not null")
+    later = events.join(requests, payment).where("event_time >= requested_at")
+    answers = later.groupBy(*payment, "requested_at").agg(time_of("approved").alias("approved_at"))
+    declined = (
+        events.where("event_type = 'declined'").join(answers, payment)
+        .where("event_time >= requested_at and (approved_at is null or event_time <= approved_at)")
+        .groupBy(*payment).agg(F.count("*").alias("declines"))
+    )
+    return answers.join(declined, payment, "left").select(
+        *payment,
+        "requested_at",
+        "approved_at",
+        F.coalesce("declines", F.lit(0).cast("bigint")).alias("declines"),
+        F.timestamp_diff("SECOND", F.col("requested_at"), F.col("approved_at")).alias("delay_seconds"),
+    )

@@ -18,7 +18,21 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import cleaning, integrity, merge
 from tradewind.operators.conform import LOAD_ORDER, WAREHOUSE
-from tradewind.plans import approximate, catalog, customers, fulfilment, mart, published, quality, reports, reviews, sales
+from tradewind.plans import (
+    approximate,
+    baskets,
+    catalog,
+    changes,
+    customers,
+    fulfilment,
+    mart,
+    published,
+    purge,
+    quality,
+    reports,
+    reviews,
+    sales,
+)
 from tradewind.plans import warehouse as wh_mod
 from tradewind.plans.warehouse import Warehouse
 from tradewind.session import run_folder
@@ -233,6 +247,27 @@ def publish_warehouse_catalogue(spark: SparkSession, raw_dir: str, warehouse_dir
     return published.publish_tables(spark, out_dir)
 
 
+def exports_to_reports(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load all nine tables from the exports once, then answer the standard reports from the stored tables."""
+    out_dir = warehouse_dir or run_folder(spark, "warehouse")
+    wh_mod.load_warehouse(spark, raw_dir, out_dir)
+    return reports.report_values(reports.standard_reports(*_ocp(spark, raw_dir, out_dir)))
+
+
+def purge_inactive_customers(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the warehouse if needed and remove the people who haven't ordered for two years."""
+    out_dir = warehouse_dir or run_folder(spark, "warehouse")
+    wh_mod.load_warehouse(spark, raw_dir, out_dir, tables=tuple(purge.PERSONAL))
+    return purge.purge_inactive_customers(spark, out_dir)
+
+
+def apply_order_changes(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the orders if needed and bring them up to date from the change feed ``order_changes``."""
+    out_dir = warehouse_dir or run_folder(spark, "warehouse")
+    wh_mod.load_warehouse(spark, raw_dir, out_dir, tables=("fact_orders",))
+    return changes.apply_order_changes(spark, read_raw(spark, raw_dir, "order_changes"), out_dir)
+
+
 def upsert_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One current row per order from all order export rows, conflicts quarantined."""
     merged = merge.merge_orders(merge.order_states(read_raw(spark, raw_dir, "shop_orders")))
@@ -494,6 +529,23 @@ def product_pair_co_purchase(spark: SparkSession, raw_dir: str) -> DataFrame:
     return sales.product_pair_co_purchase(_wh(spark, raw_dir).table("fact_order_items"))
 
 
+def product_bundles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return baskets.product_bundles(_wh(spark, raw_dir).table("fact_order_items"))
+
+
+def category_purchase_sequences(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return baskets.category_purchase_sequences(*map(w.table, ("fact_orders", "dim_customers", "fact_order_items", "dim_products")))
+
+
+def order_backlog_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return fulfilment.order_backlog_by_day(_wh(spark, raw_dir).table("fact_orders"))
+
+
+def payment_approval_delay(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return fulfilment.payment_approval_delay(read_raw(spark, raw_dir, "payment_events"))
+
+
 def top_products_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     w = _wh(spark, raw_dir)
     return sales.top_products_per_category(w.table("fact_order_items"), w.table("dim_products"))

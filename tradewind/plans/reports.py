@@ -8,6 +8,8 @@ aggregated groups), never from a second scan of the orders.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -203,6 +205,21 @@ STANDARD_REPORTS = (
 )
 
 
+def report_values(reports: dict[str, DataFrame]) -> DataFrame:
+    """All values of several reports as text: (report, row_key, measure, value).
+
+    A row's key is its first column; ``payment_drop_off`` has one row and no key.
+    """
+    parts = []
+    for name, df in reports.items():
+        keys = [] if name == "payment_drop_off" else df.columns[:1]
+        text = df.select(F.lit(name).alias("report"), *(F.col(k).cast("string").alias("row_key") for k in keys), *(F.col(c).cast("string") for c in df.columns if c not in keys))
+        if not keys:
+            text = text.withColumn("row_key", F.lit(None).cast("string"))
+        parts.append(text.unpivot(["report", "row_key"], [c for c in df.columns if c not in keys], "measure", "value"))
+    return reduce(DataFrame.unionAll, parts)
+
+
 def standard_reports(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> dict[str, DataFrame]:
     """The eight standard reports over one set of warehouse tables."""
     return {

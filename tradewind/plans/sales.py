@@ -158,15 +158,18 @@ def freight_share_by_state(items: DataFrame, orders: DataFrame, customers: DataF
     )
 
 
-def product_pair_co_purchase(items: DataFrame, min_orders: int = 5) -> DataFrame:
-    """Pairs of different products bought together in at least ``min_orders`` orders.
+def orders_per_product(bought: DataFrame, min_orders: int) -> DataFrame:
+    """Products in at least ``min_orders`` orders; ``bought`` has each (order_id, product_id) once."""
+    return bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+
+
+def pairs_bought_together(bought: DataFrame, min_orders: int) -> DataFrame:
+    """Pairs of different products that at least ``min_orders`` orders contain.
 
     Products in fewer orders can't be part of such a pair and are dropped first.
     Each order then gives its pairs once, and Spark counts them map-side.
     """
-    bought = items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-    n_orders = items.select("order_id").distinct().count()
-    singles = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+    singles = orders_per_product(bought, min_orders)
     baskets = (
         bought.join(singles, "product_id", "left_semi")
         .groupBy("order_id")
@@ -176,12 +179,19 @@ def product_pair_co_purchase(items: DataFrame, min_orders: int = 5) -> DataFrame
     # Each product with those behind it in the sorted basket.
     firsts = baskets.select("products", F.posexplode("products").alias("place", "product_a"))
     behind = F.slice("products", F.col("place") + 2, F.size("products"))
-    pairs = (
+    return (
         firsts.select("product_a", F.explode(behind).alias("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders_together"))
         .where(F.col("orders_together") >= min_orders)
     )
+
+
+def product_pair_co_purchase(items: DataFrame, min_orders: int = 5) -> DataFrame:
+    """Pairs of different products bought together in at least ``min_orders`` orders, with their lift."""
+    bought = items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    n_orders = items.select("order_id").distinct().count()
+    singles, pairs = orders_per_product(bought, min_orders), pairs_bought_together(bought, min_orders)
     out = pairs.join(
         singles.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a"
     ).join(singles.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")

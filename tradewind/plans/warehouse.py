@@ -172,14 +172,15 @@ def _attempts(spark: SparkSession, out_dir: str, table: str) -> list[str]:
     return sorted(n for n in names if n.startswith(f"{table}.") and n.endswith(".json"))
 
 
-def _stored(spark: SparkSession, entry: dict, kind: str = "paths") -> DataFrame | None:
+def stored_rows(spark: SparkSession, entry: dict, kind: str = "paths") -> DataFrame | None:
+    """The rows that a load record names, as they are stored."""
     return spark.read.parquet(*entry[kind]) if entry[kind] else None
 
 
 def stored_table(spark: SparkSession, out_dir: str, table: str, quarantine: bool = False) -> DataFrame | None:
     """A committed warehouse table (or its quarantine) from a load folder; None if it isn't loaded."""
     entry = manifest_entry(spark, out_dir, table)
-    rows = entry and _stored(spark, entry, "quarantine_paths" if quarantine else "paths")
+    rows = entry and stored_rows(spark, entry, "quarantine_paths" if quarantine else "paths")
     return rows and rows.select(*WAREHOUSE[table].column_names, *(["reason"] if quarantine else []))
 
 
@@ -213,16 +214,17 @@ def write_load(wh: Warehouse, table: str, path: str, quarantine_path: str) -> bo
     return True
 
 
-def _fresh_paths(out_dir: str, table: str) -> tuple[str, str]:
+def fresh_paths(out_dir: str, table: str) -> tuple[str, str]:
+    """New folders for a table's rows and its quarantined rows."""
     run = uuid.uuid4().hex[:12]
     return f"{out_dir}/{table}/{run}", f"{out_dir}/_quarantine/{table}/{run}"
 
 
-def _record(spark: SparkSession, out_dir: str, table: str, entry: dict) -> None:
+def record_state(spark: SparkSession, out_dir: str, table: str, entry: dict) -> None:
     """Commit the state of a table: what it holds from now on. Earlier records stay."""
     counts = {
-        "rows": _stored(spark, entry).count() if entry["paths"] else 0,
-        "quarantined": _stored(spark, entry, "quarantine_paths").count() if entry["quarantine_paths"] else 0,
+        "rows": stored_rows(spark, entry).count() if entry["paths"] else 0,
+        "quarantined": stored_rows(spark, entry, "quarantine_paths").count() if entry["quarantine_paths"] else 0,
     }
     n = len(_attempts(spark, out_dir, table))
     name = f"{table}.retry-{n:06d}.json" if n else f"{table}.json"
@@ -231,7 +233,7 @@ def _record(spark: SparkSession, out_dir: str, table: str, entry: dict) -> None:
 
 def _load_one(wh: Warehouse, out_dir: str, table: str) -> dict:
     """Write one table and its quarantine to fresh folders; return its new state."""
-    path, quarantine_path = _fresh_paths(out_dir, table)
+    path, quarantine_path = fresh_paths(out_dir, table)
     none = {"paths": [], "quarantine_paths": []}
     try:
         if not write_load(wh, table, path, quarantine_path):
@@ -280,7 +282,7 @@ def load_warehouse(
         entry = manifest_entry(spark, out_dir, table)
         if entry is not None and entry["status"] == "loaded":
             continue
-        _record(spark, out_dir, table, _load_one(wh, out_dir, table))
+        record_state(spark, out_dir, table, _load_one(wh, out_dir, table))
     return warehouse_status(spark, out_dir)
 
 
@@ -296,7 +298,7 @@ def _merge_keyed(spark: SparkSession, entry: dict, new: DataFrame, table: str, p
     """
     spec = WAREHOUSE[table]
     keys = list(spec.key)
-    stored, quarantined = _stored(spark, entry), _stored(spark, entry, "quarantine_paths")
+    stored, quarantined = stored_rows(spark, entry), stored_rows(spark, entry, "quarantine_paths")
     incoming = new.select(*keys).na.drop().distinct()
     known = stored.join(incoming, keys, "left_semi").withColumn("_problems", F.lit(""))
     problems = F.when(F.col("reason") == CONFLICT, "").otherwise(F.col("reason"))
@@ -335,10 +337,10 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, out_dir: str, delivery:
         if delivery in taken:
             continue
         if entry is None or entry["status"] == "skipped":
-            _record(spark, out_dir, table, {**_load_one(wh, out_dir, table), "deliveries": [*taken, delivery]})
+            record_state(spark, out_dir, table, {**_load_one(wh, out_dir, table), "deliveries": [*taken, delivery]})
             continue
         spec = WAREHOUSE[table]
-        path, quarantine_path = _fresh_paths(out_dir, table)
+        path, quarantine_path = fresh_paths(out_dir, table)
         if spec.key:
             cleaned = wh.cleaned(spec.cleaner)
             if cleaned is None:
@@ -354,7 +356,7 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, out_dir: str, delivery:
             state = {
                 "paths": [*entry["paths"], path], "quarantine_paths": [*entry["quarantine_paths"], quarantine_path]
             }
-        _record(spark, out_dir, table, {"status": "loaded", **state, "deliveries": [*taken, delivery]})
+        record_state(spark, out_dir, table, {**entry, "status": "loaded", **state, "deliveries": [*taken, delivery]})
     return warehouse_status(spark, out_dir)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution (coalescing small shuffle
 # partitions, splitting skewed join partitions) and a UTC session zone for
@@ -46,3 +46,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tradewind/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh run folder and read it back, so that its work is done once."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

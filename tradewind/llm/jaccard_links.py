@@ -29,6 +29,7 @@ WIDTH = 4  # words of a shingle
 PERCENT = 85  # linked sets share at least this much of their union
 FILTER_BITS = 2**24  # fixed, so that the filter can be sent to every task: 2 MB
 MATRIX_BITS = 2048  # columns of the token-group matrix; tokens share them by hash, which only loosens the bounds
+SPARE_BITS = np.uint64(16)  # left out of hashes that only select candidates, as short ones shuffle in less space
 LEVELS = 8  # ways to cut a set that has many empty cells
 
 
@@ -93,7 +94,7 @@ def cell_keys(sets: list[np.ndarray], percent: int = PERCENT) -> list[np.ndarray
         of = np.repeat(np.arange(len(cut)), cells)
         name = ((np.arange(total) - start[of]) * 1024 + kind[of] * LEVELS + level).astype(np.uint64)
         kept = filled if level < LEVELS - 1 else np.ones(total, dtype=bool)
-        found_keys.append(mixed(sums[kept] + mixed(name[kept])))
+        found_keys.append(mixed(sums[kept] + mixed(name[kept])) >> SPARE_BITS)
         found_owners.append(cut[of[kept]])
         # Two sets with many empty cells may agree on those only; they are cut in another way too.
         again = np.flatnonzero(np.bincount(of[~filled], minlength=len(cut)) > spare[kind])
@@ -147,13 +148,10 @@ def _known(hashes: pd.Series | np.ndarray, bits: np.ndarray) -> np.ndarray:
 
 
 def _shared_cells(drawn: DataFrame) -> DataFrame:
-    """(cell, print, size) of the sets that share a cell with a different set."""
-    cells = drawn.select(F.explode("keys").alias("cell"), "print", "size")
-    shared = written(
-        cells.groupBy("cell").agg(F.min("print").alias("low"), F.max("print").alias("high"))
-        .filter("low < high").select("cell"),
-        "shared-cells",
-    )
+    """(cell, print, size) of the sets whose cell occurs in several documents, be they copies or different."""
+    # All cells are shuffled here, so that a row holds nothing but the cell and a count.
+    cells = drawn.select(F.explode("keys").alias("cell"))
+    shared = written(cells.groupBy("cell").count().filter("count > 1").select("cell"), "shared-cells")
     known = _may_hold(shared.withColumnRenamed("cell", "value"))
 
     @F.pandas_udf("array<bigint>")
@@ -196,6 +194,17 @@ def _token_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return found.join(ids, ["id", "print", "print2"], "left_semi").select("id", "tokens", "size", "bits")
 
 
+def _among(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``sets`` whose id is in the column ``value`` of ``ids``, and a few others; no set is shuffled for it."""
+    known = _may_hold(ids)
+
+    @F.pandas_udf("boolean")
+    def listed(hashes: pd.Series) -> pd.Series:
+        return pd.Series(_known(hashes, known.value))
+
+    return sets.filter(listed(F.xxhash64("id")))
+
+
 def _least_overlap(first: Column, second: Column, percent: int) -> Column:
     """Tokens that two linked sets of these sizes share at least."""
     return F.ceil(F.lit(percent) * (first + second) / F.lit(100 + percent) - 1e-9)
@@ -217,8 +226,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = pairs.filter(_most_shared(F.col("a_size"), F.col("a_bits"), F.col("b_bits")) >= needed)
     pairs = pairs.filter(_most_shared(F.col("b_size"), F.col("b_bits"), F.col("a_bits")) >= needed)
     pairs = written(pairs.select("a", "b"), "possible-links")
-    first = sets.select(F.col("id").alias("a"), F.col("tokens").alias("a_tokens"))
-    second = sets.select(F.col("id").alias("b"), F.col("tokens").alias("b_tokens"))
+    first, second = (
+        _among(sets.select("id", "tokens"), pairs.select(F.col(end).alias("value")))
+        .select(F.col("id").alias(end), F.col("tokens").alias(f"{end}_tokens"))
+        for end in ("a", "b")
+    )
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
     whole = F.size("a_tokens") + F.size("b_tokens") - shared
     return pairs.join(first, "a").join(second, "b").filter(100 * shared >= percent * whole).select("a", "b")
@@ -235,6 +247,7 @@ def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame
     apart = written(placed.select("id", "size", "component").distinct(), "sets-of-groups")
     # What a set shares with all other groups together bounds how large a linked partner can be.
     tokens = sets.select("id", F.explode("tokens").alias("token")).join(apart.select("id", "component"), "id")
+    tokens = tokens.withColumn("token", F.shiftrightunsigned("token", int(SPARE_BITS)))
     others = written(
         tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .filter("low < high").select("token"),
@@ -284,13 +297,14 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT) -> DataFram
     copies = written(
         drawn.filter("size > 0").groupBy("print", "print2").agg(F.min("doc_id").alias("id")), "distinct-sets"
     )
-    members = _shared_cells(drawn.filter("size > 0")).join(copies, "print").select("cell", "id", "size", "print", "print2")
-    members = written(members, "cell-members")
+    found = _shared_cells(drawn.filter("size > 0")).join(copies, "print").select("cell", "id", "size", "print", "print2")
+    found = written(found, "cells-of-sets")
+    used = found.groupBy("cell").agg(F.count("*").alias("members")).filter("members > 1")
+    members = written(found.join(used, "cell"), "cell-members")
     sets = written(_token_sets(documents, members.select("id", "print", "print2").distinct()), "token-sets")
-    members = members.select("cell", "id", "size")
     # A text with few changes shares most cells with the others: it makes the best centre of a group.
-    used = members.groupBy("cell").agg(F.count("*").alias("members"))
-    reach = members.join(used, "cell").groupBy("id").agg(F.sum("members").alias("reach"))
+    reach = members.groupBy("id").agg(F.sum("members").alias("reach"))
+    members = members.select("cell", "id", "size")
     centred = members.join(written(reach, "reach"), "id")
     centres = centred.groupBy("cell").agg(F.max(F.struct("reach", "id")).alias("centre"))
     near = members.join(centres, "cell").filter("id != centre.id").select("id", "centre").distinct()

@@ -59,8 +59,8 @@ class BoundedCache(dict):
 class BatchCache(dict):
     """Word -> value for values that are cheaper to compute many at a time.
 
-    It is emptied when it would hold more than ``limit`` words, so its memory
-    stays bounded whatever the texts hold.
+    When it would hold more than ``limit`` words, only those asked for last stay, so its
+    memory is bounded whatever the texts hold, and frequent words are not computed again.
     """
 
     def __init__(self, compute_many, limit: int = 150_000) -> None:
@@ -73,8 +73,9 @@ class BatchCache(dict):
         words = set(words)
         new = [w for w in words if w not in self]
         if len(self) + len(new) > self._limit:
+            kept = {w: self[w] for w in words if w in self}
             self.clear()
-            new = list(words)
+            self.update(kept)
         for at in range(0, len(new), 20_000):  # what computing takes stays small too
             some = new[at : at + 20_000]
             self.update(zip(some, self._compute_many(some), strict=True))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -303,7 +304,7 @@ class SubwordDecoder:
 
 def _encoded(texts: pd.Series, cache: BatchCache) -> list[np.ndarray]:
     units = [units_of(t or "") for t in texts]
-    cache.prepare(u for text_units in units for u in text_units)
+    cache.prepare(chain.from_iterable(units))
     return [np.frombuffer(b"".join(map(cache.__getitem__, u)), dtype=np.int32) for u in units]
 
 

@@ -24,6 +24,7 @@ from tradewind.plans import (
     catalog,
     changes,
     customers,
+    demand,
     fulfilment,
     mart,
     published,
@@ -652,3 +653,15 @@ def delivery_days_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
     _metrics_note(spark, "delivery-forecast-metrics", run.metrics)
     return _write_parquet(run.predictions, f"{run_folder(spark, 'delivery-forecast')}/predictions")
+
+
+def category_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Forecast the weekly demand of each product category for the next 24 weeks.
+
+    Writes the summed absolute error of the forecast and of last year's demand next to the predictions.
+    """
+    w = _wh(spark, raw_dir)
+    sold = demand.weekly_demand(w.table("fact_orders"), w.table("fact_order_items"), w.table("dim_products"))
+    run = demand.category_demand_forecast(sold)
+    _metrics_note(spark, "demand-forecast-metrics", run.metrics)
+    return run.predictions

@@ -174,6 +174,15 @@ def test_batch_cache_refills_after_it_was_full():
         assert [cache[w] for w in words] == [w.upper() for w in words]
 
 
+def test_batch_cache_keeps_words_in_use_when_full():
+    computed = []
+    cache = BatchCache(lambda words: [computed.append(w) or w.upper() for w in words], limit=3)
+    for words in (["a", "b"], ["b", "c", "d"], ["b", "e", "f"]):
+        cache.prepare(words)
+    assert sorted(computed) == ["a", "b", "c", "d", "e", "f"]
+    assert sorted(cache) == ["b", "e", "f"]
+
+
 @pytest.mark.parametrize("high", [1, 70_000, 2**32, 2**64 - 1])
 def test_simple8b_round_trip(high):
     rng = np.random.default_rng(1)

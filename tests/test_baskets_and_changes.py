@@ -165,3 +165,14 @@ def test_matched_reviews(spark, odd):
     found, wanted = reviews.reviews_with_deliveries_result(spark, out), reviews.matches(orders, scores)
     assert found.count() == wanted.distinct().count() > 0
     assert found.exceptAll(wanted).isEmpty()
+
+
+def test_reviews_that_arrive_in_many_files_take_one_micro_batch(spark, odd):
+    orders, scores = read_raw(spark, odd, "shop_orders"), read_raw(spark, odd, "order_reviews")
+    folders, out = [run_folder(spark, "many-files") for _ in range(2)], run_folder(spark, "matched")
+    for folder, rows in zip(folders, (orders, scores), strict=True):
+        rows.repartition(5).write.parquet(folder)
+    query = reviews.run_reviews_with_deliveries(spark, *folders, (orders.schema, scores.schema), out)
+    assert query.lastProgress["batchId"] == 0
+    found, wanted = reviews.reviews_with_deliveries_result(spark, out), reviews.matches(orders, scores)
+    assert found.count() == wanted.count() > 0 and found.exceptAll(wanted).isEmpty()

@@ -43,16 +43,19 @@ def matches(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def run_reviews_with_deliveries(
     spark: SparkSession, orders_dir: str, reviews_dir: str, schemas: tuple[StructType, StructType], out_dir: str,
-    files_per_batch: int = 1, once: bool = True,
+    files_per_batch: int | None = None, once: bool = True,
 ):
     """Append matches to ``out_dir/matched`` as they arise.
 
+    A micro-batch takes all files that have arrived, or at most ``files_per_batch`` of each side: every micro-batch
+    opens and commits the state of all partitions, so one per file would cost more than the rows in it.
     Neither side ever expires, as a review may arrive long before or after its order; on a cluster, let the session
     keep streaming state in RocksDB. A restarted job goes on from its checkpoint, and the file sink
     lists each micro-batch once, so nothing is lost or repeated.
     """
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     orders, reviews = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        spark.readStream.schema(schema).options(**limit).parquet(folder)
         for folder, schema in zip((orders_dir, reviews_dir), schemas, strict=True)
     )
     writer = (

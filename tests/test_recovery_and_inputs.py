@@ -144,3 +144,14 @@ def test_orders_after_their_day_closed_are_not_counted(spark):
     assert sorted((r.purchase_date.day, r.orders, r.closed, r.late_orders) for r in days) == [
         (1, 1, True, 1), (8, 1, False, 0), (9, 1, False, 0)
     ]
+
+
+def test_an_arrival_of_several_files_is_counted_whole(spark):
+    base = run_folder(spark, "late-files-test")
+    # The second file of the first arrival would come too late if its first file were taken alone.
+    for day in ("2020-02-09", "2020-01-01", "2020-02-10", "2020-02-11"):
+        _arrive(spark, f"{base}/landing", [(day, "c", "x", f"{day} 10:00:00")])
+    query = streaming.run_late_order_counts(spark, f"{base}/landing", f"{base}/out", files_per_batch=2)
+    days = streaming.late_order_counts_result(spark, f"{base}/landing", f"{base}/out").collect()
+    assert [r.late_orders for r in days] == [0, 0, 0, 0]
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 2

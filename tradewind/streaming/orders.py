@@ -175,13 +175,16 @@ def _order_days(rows: DataFrame) -> DataFrame:
     ).where(F.col("order_key").isNotNull() & F.col("day_end").isNotNull())
 
 
-def run_late_order_counts(spark: SparkSession, landing_dir: str, out_dir: str, lateness_days: int = 3, once: bool = True):
+def run_late_order_counts(
+    spark: SparkSession, landing_dir: str, out_dir: str, lateness_days: int = 3, once: bool = True, files_per_batch: int = 1
+):
     """Collect each purchase day's orders until the day closes.
 
     The stream's watermark closes a day ``lateness_days`` after the newest day seen. An
-    order that first arrives after that is not counted.
+    order that first arrives after that is not counted. Where each arrival is written as several
+    files, name their number as ``files_per_batch``, so that a micro-batch takes an arrival whole.
     """
-    orders = _order_days(order_row_stream(spark, landing_dir)).withWatermark("day_end", f"{lateness_days} days")
+    orders = _order_days(order_row_stream(spark, landing_dir, files_per_batch)).withWatermark("day_end", f"{lateness_days} days")
     builder = (
         orders.dropDuplicates(["order_key", "day_end"])
         .writeStream.format("parquet")

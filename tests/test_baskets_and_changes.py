@@ -152,6 +152,14 @@ def test_purge(spark, odd):
     assert all(r.rows_removed == 0 for r in jobs.purge_inactive_customers(spark, odd, out).collect())
 
 
+def test_a_purge_shuffles_no_stored_rows(spark, odd):
+    orders, folder = read_raw(spark, odd, "shop_orders").select("order_id", "customer_id"), run_folder(spark, "gone")
+    # More ids than are sent to all tasks unasked.
+    spark.range(400_000).selectExpr("sha1(cast(id as string)) as order_id").write.parquet(f"{folder}/order_id")
+    left = purge._without(orders, {"order_id": purge._ids(spark, folder, "order_id")}, ("order_id",))
+    assert "hashpartitioning" not in left._jdf.queryExecution().toString() and left.count() == orders.count()
+
+
 def test_matched_reviews(spark, odd):
     orders, scores = read_raw(spark, odd, "shop_orders"), read_raw(spark, odd, "order_reviews")
     folders = [run_folder(spark, "arriving") for _ in range(2)]

@@ -107,3 +107,25 @@ def test_published_tables_without_values_or_rows(spark):
     assert [spark.table(t).count() for t in kept] == [3]
     for table in kept:
         spark.sql(f"DROP TABLE {table}")
+
+
+def test_a_returning_quarantined_key_leaves_the_loaded_files_alone(spark):
+    out = run_folder(spark, "kept-files")
+    wh_mod.load_warehouse(spark, sellers(spark, [("a", "1", "x", "sp"), ("a", "1", "y", "sp"), ("b", "2", "y", "sp")]), out)
+    before = wh_mod.manifest_entry(spark, out, "dim_sellers")["paths"]
+    jobs.refresh_warehouse(spark, sellers(spark, [("a", "1", "x", "sp"), ("c", "3", "z", "sp")]), out)
+    assert before[0] in wh_mod.manifest_entry(spark, out, "dim_sellers")["paths"]
+    assert sorted(r[0] for r in wh_mod.stored_table(spark, out, "dim_sellers").collect()) == ["b", "c"]
+    assert wh_mod.stored_table(spark, out, "dim_sellers", quarantine=True).count() == 3
+
+
+def test_rows_of_single_keys_are_loaded_without_a_shuffle(spark):
+    spec = WAREHOUSE["dim_sellers"]
+    made = [("a", 1, "x", "sp", "", 1), ("a", 1, "y", "sp", "", 1), ("b", 2, "y", "sp", "", 1), (None, 2, "y", "sp", "no id", 1)]
+    path = run_folder(spark, "flagged")
+    spark.createDataFrame(made, f"{spec.ddl()}, _problems string, _copies bigint").write.parquet(path)
+    rows = spark.read.parquet(path)
+    shared = wh_mod._shared_keys(spark, spec, rows, [], run_folder(spark, "shared"))
+    alone = wh_mod._by_hash(rows, spec, shared, "left_anti")
+    assert shared.count() == 1 and {r.seller_id for r in alone.collect()} == {"b", None}
+    assert "hashpartitioning" not in alone._jdf.queryExecution().toString()

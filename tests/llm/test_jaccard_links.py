@@ -109,3 +109,21 @@ def test_linked_sets_share_a_cell(size):
         pair = [np.unique(tokens[:size]), np.unique(np.concatenate([tokens[:shared], tokens[size : size + smaller - shared]]))]
         a, b = jaccard_links.cell_keys(pair)
         assert len(np.intersect1d(a, b)) or (pair[0].tobytes() == pair[1].tobytes())
+
+
+def test_cells_are_selected_without_python(spark):
+    """Only texts go through Python: a second worker per task would hold as much memory again."""
+    drawn = spark.createDataFrame(
+        [(1, 10, [5, 6, 7]), (2, 11, [7, 8]), (3, 12, [9]), (4, 13, [])], "print bigint, size bigint, keys array<bigint>"
+    )
+    cells = jaccard_links._shared_cells(drawn)
+    assert "EvalPython" not in cells._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, cells.select("cell", "print", "size").collect())) == [(7, 1, 10), (7, 2, 11)]
+
+
+def test_rows_among_values(spark):
+    """No listed row is lost, whatever place its bit has, and hardly any other is kept."""
+    rows, listed = spark.range(-3000, 3000), set(range(-3000, 3000, 3))
+    kept = jaccard_links._among(rows, "id", spark.range(-3000, 3000, 3).withColumnRenamed("id", "value"))
+    found = [r.id for r in kept.collect()]
+    assert listed <= set(found) and len(found) < len(listed) + 20

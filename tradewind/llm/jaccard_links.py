@@ -130,21 +130,22 @@ def _sketches(documents: DataFrame, percent: int) -> DataFrame:
     return documents.mapInPandas(sketch, "doc_id bigint, size bigint, print bigint, print2 bigint, keys array<bigint>")
 
 
-def _may_hold(values: DataFrame):
-    """A broadcast bit map of the hashed column ``value``: a value that it doesn't know is certainly absent."""
-    place = F.pmod(F.xxhash64("value"), F.lit(FILTER_BITS))
-    words = values.groupBy(F.floor(place / 32).alias("word")).agg(
-        F.bit_or(F.pow(F.lit(2), place % 32).cast("long")).alias("bits")
-    )
-    found = words.toPandas()  # FILTER_BITS / 32 rows at most
-    bits = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
-    bits[found["word"]] = found["bits"]
-    return values.sparkSession.sparkContext.broadcast(bits)
+def _among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``column`` is among ``values`` (value), and a few others; no row is shuffled for it.
 
+    A bit map of hashed values goes to every task: a value that it doesn't know is certainly absent. It is joined
+    like a table, so that neither rows nor bits take memory in Python.
+    """
 
-def _known(hashes: pd.Series | np.ndarray, bits: np.ndarray) -> np.ndarray:
-    place = np.asarray(hashes) % FILTER_BITS
-    return (bits[place // 32] >> (place % 32).astype(np.uint32)) & np.uint32(1) == 1
+    def place(of: str) -> Column:
+        return F.pmod(F.xxhash64(of), F.lit(FILTER_BITS))
+
+    known = values.select(place("value").alias("_place")).select(
+        F.expr("_place div 64").alias("_word"), F.expr("shiftleft(1L, cast(_place % 64 as int))").alias("_bit")
+    )
+    known = known.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))  # FILTER_BITS / 64 rows at most
+    word, bit = F.floor(place(column) / 64), (place(column) % 64).cast("int")
+    return rows.join(F.broadcast(known), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
 
 
 def _shared_cells(drawn: DataFrame) -> DataFrame:
@@ -152,14 +153,8 @@ def _shared_cells(drawn: DataFrame) -> DataFrame:
     # All cells are shuffled here, so that a row holds nothing but the cell and a count.
     cells = drawn.select(F.explode("keys").alias("cell"))
     shared = written(cells.groupBy("cell").count().filter("count > 1").select("cell"), "shared-cells")
-    known = _may_hold(shared.withColumnRenamed("cell", "value"))
-
-    @F.pandas_udf("array<bigint>")
-    def likely(keys: pd.Series, hashes: pd.Series) -> pd.Series:
-        return pd.Series([k[_known(h, known.value)] for k, h in zip(keys, hashes, strict=True)], dtype=object)
-
-    cells = drawn.select("print", "size", likely("keys", F.transform("keys", lambda k: F.xxhash64(k))).alias("keys"))
-    return cells.select(F.explode("keys").alias("cell"), "print", "size").distinct().join(shared, "cell")
+    cells = drawn.select(F.explode("keys").alias("cell"), "print", "size")
+    return _among(cells, "cell", shared.withColumnRenamed("cell", "value")).distinct().join(shared, "cell")
 
 
 def _matrix_row(tokens: np.ndarray) -> np.ndarray:
@@ -171,12 +166,10 @@ def _matrix_row(tokens: np.ndarray) -> np.ndarray:
 
 def _token_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """(id, tokens, size, bits) of the sets listed in ``ids`` (id, print, print2); ``bits`` is a row of the matrix."""
-    known = _may_hold(ids.select(F.col("id").alias("value")))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = TokenSets()
         for batch in batches:
-            batch = batch[_known(batch["place"], known.value)]
             for at in range(0, len(batch), 500):
                 rows = batch.iloc[at : at + 500]
                 sets = [tokens.of(t) for t in rows["text"]]
@@ -187,24 +180,13 @@ def _token_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
                     {"id": rows["doc_id"], "print": first, "print2": second, "tokens": sets, "size": size, "bits": bits}
                 )
 
-    texts = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("place"))
+    texts = _among(documents.select("doc_id", "text"), "doc_id", ids.select(F.col("id").alias("value")))
     found = texts.mapInPandas(
         hashed, "id bigint, print bigint, print2 bigint, tokens array<bigint>, size bigint, bits array<bigint>"
     )
     return found.join(ids, ["id", "print", "print2"], "left_semi").select("id", "tokens", "size", "bits")
 
 
-def _among(sets: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ``sets`` whose id is in the column ``value`` of ``ids``, and a few others; no set is shuffled for it."""
-    known = _may_hold(ids)
-
-    @F.pandas_udf("boolean")
-    def listed(hashes: pd.Series) -> pd.Series:
-        return pd.Series(_known(hashes, known.value))
-
-    return sets.filter(listed(F.xxhash64("id")))
-
-
 def _least_overlap(first: Column, second: Column, percent: int) -> Column:
     """Tokens that two linked sets of these sizes share at least."""
     return F.ceil(F.lit(percent) * (first + second) / F.lit(100 + percent) - 1e-9)
@@ -227,7 +209,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = pairs.filter(_most_shared(F.col("b_size"), F.col("b_bits"), F.col("a_bits")) >= needed)
     pairs = written(pairs.select("a", "b"), "possible-links")
     first, second = (
-        _among(sets.select("id", "tokens"), pairs.select(F.col(end).alias("value")))
+        _among(sets.select("id", "tokens"), "id", pairs.select(F.col(end).alias("value")))
         .select(F.col("id").alias(end), F.col("tokens").alias(f"{end}_tokens"))
         for end in ("a", "b")
     )

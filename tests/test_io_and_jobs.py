@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tradewind.plans import jobs, reports
 from tradewind.plans import warehouse as wh_mod
 from tradewind.plans.warehouse import Warehouse
+from tradewind.session import run_folder
 from tradewind.sources.files import csv_scan, csv_sink
 from tradewind.streaming import orders as streaming
 
@@ -120,3 +121,24 @@ def test_order_ids_are_normalised_in_fact_orders(spark, sf_small):
     orders = Warehouse(spark, sf_small).table("fact_orders")
     assert orders.where(F.col("order_id") != F.lower(F.trim("order_id"))).count() == 0
     assert orders.groupBy("order_id").count().where("count > 1").count() == 0
+
+
+def test_compressed_csv_reads_back_the_same(spark):
+    rows = [(1, 'a,"b"'), (2, "two\nlines"), (3, None), (4, ""), (5, " \\ ")]
+    path = run_folder(spark, "compressed-csv")
+    csv_sink(spark.createDataFrame(rows, "id int, text string"), path, compression="gzip")
+    text = csv_scan(spark, path)
+    assert all(f.endswith(".csv.gz") for f in spark.read.text(path).inputFiles())
+    assert sorted((int(r.id), r.text) for r in text.collect()) == rows
+
+
+def test_stored_tables_take_little_space(spark):
+    """Ids in hexadecimal hold half a byte per character."""
+    folder, out = run_folder(spark, "hex-exports"), run_folder(spark, "hex-warehouse")
+    ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("seller_id"))
+    ids.selectExpr("seller_id", "'1' seller_zip_code_prefix", "'x' seller_city", "'sp' seller_state").write.parquet(
+        f"{folder}/merchants.parquet"
+    )
+    wh_mod.load_warehouse(spark, folder, out, tables=("dim_sellers",))
+    files = [f.removeprefix("file:") for f in wh_mod.stored_table(spark, out, "dim_sellers").inputFiles()]
+    assert sum(os.path.getsize(f) for f in files) < 20_000 * 24

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tradewind.llm import jaccard_links
 from tradewind.llm.common import read_table
@@ -111,6 +112,46 @@ def test_linked_sets_share_a_cell(size):
         assert len(np.intersect1d(a, b)) or (pair[0].tobytes() == pair[1].tobytes())
 
 
+@pytest.mark.parametrize("size", [20, 47, 300, 350, 410])
+def test_linked_sets_share_the_least_number_of_cells(size):
+    rng = np.random.default_rng(size)
+    for _ in range(200):
+        tokens = rng.integers(0, 2**63, 2 * size, dtype=np.uint64)
+        smaller = int(rng.integers(-(-85 * size // 100), size + 1))
+        shared = -(-85 * (size + smaller) // 185)
+        if shared > smaller or shared == size:
+            continue
+        pair = [np.unique(tokens[:size]), np.unique(np.concatenate([tokens[:shared], tokens[size : size + smaller - shared]]))]
+        (a, b), least = jaccard_links.cut_sets(pair)
+        assert len(np.intersect1d(a, b)) >= max(least)
+
+
+def test_sets_with_few_common_cells_are_left_out(spark):
+    """A passage that many texts share makes no candidates of them; edited copies stay."""
+    rng = random.Random(8)
+    passage, base = ([f"{name}{i}" for i in range(n)] for name, n in (("p", 60), ("b", 300)))
+    texts = [" ".join([f"t{n}x{i}" for i in range(240)] + passage) for n in range(40)]  # made-up words
+    texts += [" ".join(edited(rng, base, 3)) for _ in range(3)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    drawn = jaccard_links.written(jaccard_links._sketches(documents, 85), "test-sketches")
+    copies = drawn.select("print", "print2", F.col("doc_id").alias("id"), "size", "least")
+    members = jaccard_links._cell_members(drawn, copies)
+    assert {r.id for r in members.select("id").distinct().collect()} == {40, 41, 42}
+
+
+def test_similar_sets_are_paired_once(spark):
+    """However many cells two sets share, they meet once at each centre."""
+    placed = spark.range(100).selectExpr("id div 2 as cell", "id % 2 as id", "9L as size", "id % 2 as component", "9L as largest")
+    centres = spark.range(50).selectExpr("id as cell", "7L as centre")
+    assert jaccard_links._by_centre(placed, centres).count() == 2
+
+
+def test_cells_are_shuffled_once(spark):
+    drawn = spark.createDataFrame([(1, 10, [5, 6])], "print bigint, size bigint, keys array<bigint>")
+    plan = jaccard_links._shared_cells(drawn)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_cells_are_selected_without_python(spark):
     """Only texts go through Python: a second worker per task would hold as much memory again."""
     drawn = spark.createDataFrame(

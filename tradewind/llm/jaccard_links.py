@@ -2,12 +2,13 @@
 
 A document is the set of its word n-grams. Copies count once. The other sets are cut
 into more cells than two linked sets can have differences, so linked sets agree on a
-whole cell. Sets that share a cell are compared with the cell's best known member, and
-what is linked that way makes up a group.
+whole cell, and on more of them the fewer tokens they have for their number of cells.
+Sets that share enough cells are compared with the best known member of each cell, its
+centre, and what is linked that way makes up a group.
 
 For each group, the matrix stores the union of its members' tokens, as a row of bits. It bounds what a set
 can have in common with the group, whatever its members look like. Only groups that may still hold a partner are
-opened, and their members that share a cell with the set are compared. No pairs within a group are made.
+opened, and their members that share a centre with the set are compared. No pairs within a group are made.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.llm.common import BoundedCache, read_table, written
@@ -65,7 +66,12 @@ def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def cell_keys(sets: list[np.ndarray], percent: int = PERCENT) -> list[np.ndarray]:
-    """Keys of each set, of which two different sets share one if they are linked.
+    """Keys of each set, of which two different sets share one if they are linked."""
+    return cut_sets(sets, percent)[0]
+
+
+def cut_sets(sets: list[np.ndarray], percent: int = PERCENT) -> tuple[list[np.ndarray], np.ndarray]:
+    """(keys, least) of each set: a set shares at least ``least`` of its keys with every different set linked to it.
 
     A set is cut by the cells of its own size class, and by those of the class
     below if that has sets large enough for a link.
@@ -77,6 +83,10 @@ def cell_keys(sets: list[np.ndarray], percent: int = PERCENT) -> list[np.ndarray
     mine = np.flatnonzero((size > 0) & (cells_of[own] > 1))
     below = np.flatnonzero((size > 0) & (own > 0) & (percent * size <= 100 * (low[own] - 1)) & (cells_of[own - 1] > 1))
     cut, kind = np.concatenate([mine, below]), np.concatenate([own[mine], own[below] - 1])
+    # Each token that only one of two linked sets has changes one cell at most.
+    partner = np.concatenate([100 * size[mine] // percent, low[own[below]] - 1])
+    differences = (100 - percent) * (size[cut] + partner) // (100 + percent)
+    least = np.full(len(sets), np.iinfo(np.int64).max)
     found_keys, found_owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for level in range(LEVELS):
         if not len(cut):
@@ -92,6 +102,8 @@ def cell_keys(sets: list[np.ndarray], percent: int = PERCENT) -> list[np.ndarray
         np.add.at(sums, place, mixed(tokens))
         filled = np.bincount(place, minlength=total) > 0
         of = np.repeat(np.arange(len(cut)), cells)
+        if level == 0:
+            np.minimum.at(least, cut, np.bincount(of[filled], minlength=len(cut)) - differences)
         name = ((np.arange(total) - start[of]) * 1024 + kind[of] * LEVELS + level).astype(np.uint64)
         kept = filled if level < LEVELS - 1 else np.ones(total, dtype=bool)
         found_keys.append(mixed(sums[kept] + mixed(name[kept])) >> SPARE_BITS)
@@ -101,7 +113,8 @@ def cell_keys(sets: list[np.ndarray], percent: int = PERCENT) -> list[np.ndarray
         cut, kind = cut[again], kind[again]
     keys, owners = np.concatenate(found_keys).view(np.int64), np.concatenate(found_owners)
     order = np.argsort(owners, kind="stable")
-    return np.split(keys[order], np.cumsum(np.bincount(owners, minlength=len(sets)))[:-1])
+    keys = np.split(keys[order], np.cumsum(np.bincount(owners, minlength=len(sets)))[:-1])
+    return keys, np.maximum(least, 1)
 
 
 def _prints(tokens: np.ndarray) -> tuple[int, int]:
@@ -111,7 +124,7 @@ def _prints(tokens: np.ndarray) -> tuple[int, int]:
 
 
 def _sketches(documents: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, size, print, print2, keys) of every document; ``keys`` as in :func:`cell_keys`."""
+    """(doc_id, size, print, print2, least, keys) of every document; ``least`` and ``keys`` as in :func:`cut_sets`."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = TokenSets()
@@ -120,14 +133,17 @@ def _sketches(documents: DataFrame, percent: int) -> DataFrame:
                 rows = batch.iloc[at : at + 500]
                 sets = [tokens.of(t) for t in rows["text"]]
                 first, second = zip(*map(_prints, sets), strict=True)
+                keys, least = cut_sets(sets, percent)
                 yield pd.DataFrame(
                     {
                         "doc_id": rows["doc_id"], "size": [len(s) for s in sets],
-                        "print": first, "print2": second, "keys": cell_keys(sets, percent),
+                        "print": first, "print2": second, "least": least, "keys": keys,
                     }
                 )
 
-    return documents.mapInPandas(sketch, "doc_id bigint, size bigint, print bigint, print2 bigint, keys array<bigint>")
+    return documents.mapInPandas(
+        sketch, "doc_id bigint, size bigint, print bigint, print2 bigint, least bigint, keys array<bigint>"
+    )
 
 
 def _among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
@@ -148,13 +164,28 @@ def _among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(known), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
 
 
-def _shared_cells(drawn: DataFrame) -> DataFrame:
-    """(cell, print, size) of the sets whose cell occurs in several documents, be they copies or different."""
-    # All cells are shuffled here, so that a row holds nothing but the cell and a count.
-    cells = drawn.select(F.explode("keys").alias("cell"))
-    shared = written(cells.groupBy("cell").count().filter("count > 1").select("cell"), "shared-cells")
-    cells = drawn.select(F.explode("keys").alias("cell"), "print", "size")
-    return _among(cells, "cell", shared.withColumnRenamed("cell", "value")).distinct().join(shared, "cell")
+def _shared_cells(sets: DataFrame, name: str = "print") -> DataFrame:
+    """The cells of ``sets``, a row for each of their ``keys``, that sets of different ``name`` have."""
+    # All cells are shuffled here, and only once, so that a row should hold little else.
+    cells = sets.select(F.explode("keys").alias("cell"), *(c for c in sets.columns if c != "keys"))
+    same = Window.partitionBy("cell")
+    cells = cells.withColumn("_low", F.min(name).over(same)).withColumn("_high", F.max(name).over(same))
+    return cells.filter("_low < _high").drop("_low", "_high")
+
+
+def _cell_members(drawn: DataFrame, copies: DataFrame) -> DataFrame:
+    """(cell, id, size, least, print, print2, members) of the sets that share enough cells for a link.
+
+    ``members`` counts the sets of the cell.
+    """
+    again = drawn.select("doc_id", "print", "print2").join(copies.select("print", "print2", "id"), ["print", "print2"])
+    again = written(again.filter("doc_id != id").drop("id"), "repeated-sets")
+    once = drawn.filter("size > 0").join(again, ["doc_id", "print", "print2"], "left_anti")
+    cells = written(_shared_cells(once.select(F.col("doc_id").alias("id"), "keys"), "id").distinct(), "shared-cells")
+    enough = cells.groupBy("id").count().join(copies, "id").filter("count >= least").drop("count")
+    found = written(cells.join(written(enough, "sets-with-enough-cells"), "id"), "cells-of-sets")
+    used = found.groupBy("cell").agg(F.count("*").alias("members")).filter("members > 1")
+    return written(found.join(used, "cell"), "cell-members")
 
 
 def _matrix_row(tokens: np.ndarray) -> np.ndarray:
@@ -218,14 +249,27 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").filter(100 * shared >= percent * whole).select("a", "b")
 
 
-def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _by_centre(placed: DataFrame, centres: DataFrame) -> DataFrame:
+    """(centre, id, size, component, largest) of the sets in ``placed``, once for each centre of their cells.
+
+    Similar sets share many cells, but few centres: pairs made by centre are seldom made more than once.
+    """
+    return placed.join(centres, "cell").select("centre", "id", "size", "component", "largest").distinct()
+
+
+def _links_between_groups(
+    members: DataFrame, centres: DataFrame, groups: DataFrame, sets: DataFrame, percent: int
+) -> DataFrame:
     """(a, b) of linked sets that are in different groups.
 
-    ``members`` (cell, id, size) are the sets that share cells, ``groups`` (id, component) those linked so far.
+    ``members`` (cell, id, size, least) are the sets that share cells, ``centres`` (cell, centre) the best known
+    of each cell, and ``groups`` (id, component) the sets linked so far.
     """
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed_cells = placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = written(placed.join(mixed_cells.filter("low < high").select("cell"), "cell"), "cells-of-groups")
+    enough = placed.groupBy("id").agg(F.count("*").alias("cells"), F.min("least").alias("needed")).filter("cells >= needed")
+    placed = placed.join(written(enough.select("id"), "sets-near-groups"), "id")
     apart = written(placed.select("id", "size", "component").distinct(), "sets-of-groups")
     # What a set shares with all other groups together bounds how large a linked partner can be.
     tokens = sets.select("id", F.explode("tokens").alias("token")).join(apart.select("id", "component"), "id")
@@ -244,10 +288,11 @@ def _links_between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame
     )
     placed = placed.join(hopeful, "id")
     smallest = placed.groupBy("cell").agg(F.min("size").alias("smallest"), F.count("*").alias("members")).filter("members > 1")
-    placed = written(placed.join(smallest, "cell").filter("largest >= smallest"), "hopeful-cells")
+    placed = placed.join(smallest, "cell").filter("largest >= smallest")
+    placed = written(_by_centre(placed, centres), "hopeful-sets-by-centre")
     a, b = placed.alias("a"), placed.alias("b")
     pairs = written(
-        a.join(b, "cell")
+        a.join(b, "centre")
         .filter("a.component != b.component and a.id < b.id and a.largest >= b.size and b.largest >= a.size")
         .select(
             F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("b.component").alias("component"),
@@ -276,19 +321,17 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT) -> DataFram
     """
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").filter("doc_id is not null")
     drawn = written(_sketches(documents, percent), "set-sketches")
+    copies = drawn.filter("size > 0").groupBy("print", "print2")
     copies = written(
-        drawn.filter("size > 0").groupBy("print", "print2").agg(F.min("doc_id").alias("id")), "distinct-sets"
+        copies.agg(F.min("doc_id").alias("id"), F.min("size").alias("size"), F.min("least").alias("least")), "distinct-sets"
     )
-    found = _shared_cells(drawn.filter("size > 0")).join(copies, "print").select("cell", "id", "size", "print", "print2")
-    found = written(found, "cells-of-sets")
-    used = found.groupBy("cell").agg(F.count("*").alias("members")).filter("members > 1")
-    members = written(found.join(used, "cell"), "cell-members")
+    members = _cell_members(drawn, copies)
     sets = written(_token_sets(documents, members.select("id", "print", "print2").distinct()), "token-sets")
     # A text with few changes shares most cells with the others: it makes the best centre of a group.
     reach = members.groupBy("id").agg(F.sum("members").alias("reach"))
-    members = members.select("cell", "id", "size")
+    members = members.select("cell", "id", "size", "least")
     centred = members.join(written(reach, "reach"), "id")
-    centres = centred.groupBy("cell").agg(F.max(F.struct("reach", "id")).alias("centre"))
+    centres = written(centred.groupBy("cell").agg(F.max(F.struct("reach", "id")).alias("centre")), "centres")
     near = members.join(centres, "cell").filter("id != centre.id").select("id", "centre").distinct()
     # Each set is compared with its best centre, and only with the others if that isn't linked to it.
     best = near.groupBy("id").agg(F.max("centre")["id"].alias("b")).withColumnRenamed("id", "a")
@@ -296,9 +339,10 @@ def jaccard_components(documents: DataFrame, percent: int = PERCENT) -> DataFram
     more = near.select(F.col("id").alias("a"), F.col("centre.id").alias("b")).join(links, "a", "left_anti")
     links = links.unionAll(written(_linked(more.join(best, ["a", "b"], "left_anti"), sets, percent), "more-links-to-centres"))
     groups = written(components(links), "linked-groups")
-    between = written(_links_between_groups(members, groups, sets, percent), "links-between-groups")
+    centres = centres.select("cell", F.col("centre.id").alias("centre"))
+    between = written(_links_between_groups(members, centres, groups, sets, percent), "links-between-groups")
     joined = written(components(links.unionAll(between)), "joined-groups")
-    named = drawn.join(copies, ["print", "print2"], "left").join(joined, "id", "left")
+    named = drawn.join(copies.select("print", "print2", "id"), ["print", "print2"], "left").join(joined, "id", "left")
     return named.select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "id", "doc_id").alias("component_id")
     )

@@ -168,3 +168,33 @@ def test_rows_among_values(spark):
     kept = jaccard_links._among(rows, "id", spark.range(-3000, 3000, 3).withColumnRenamed("id", "value"))
     found = [r.id for r in kept.collect()]
     assert listed <= set(found) and len(found) < len(listed) + 20
+
+
+def shuffled_rows(df):
+    """How many rows the exchanges of ``df`` wrote, once it has run without adaptive execution."""
+
+    def count(node):
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(count(node.children().apply(i)) for i in range(node.children().size()))
+
+    return count(df._jdf.queryExecution().executedPlan())
+
+
+def test_keys_of_single_sets_stay_in_place(spark):
+    """Without a broadcast of the repeated sets, only rows that may be repeated are shuffled with their keys."""
+    drawn = spark.range(1000).selectExpr("id as doc_id", "id div 2 as print", "7L as print2", "array(id) as keys")
+    # The set of document 9 is another one than that listed for its number.
+    again = spark.createDataFrame([(3, 1, 7), (5, 2, 7), (9, 8, 7)], "doc_id bigint, print bigint, print2 bigint")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        once = jaccard_links._without_repeated(drawn, again)
+        found = [r.doc_id for r in once.collect()]
+        rows = shuffled_rows(once)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(found) == [i for i in range(1000) if i not in (3, 5)]
+    assert 0 < rows < 30

@@ -146,10 +146,10 @@ def _sketches(documents: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+def _among(rows: DataFrame, column: str, values: DataFrame, how: str = "left_semi") -> DataFrame:
     """The ``rows`` whose ``column`` is among ``values`` (value), and a few others; no row is shuffled for it.
 
-    A bit map of hashed values goes to every task: a value that it doesn't know is certainly absent. It is joined
+    With "left_anti" as ``how``, these are left out, and all rows that stay are certainly not among ``values``. A bit map of hashed values goes to every task: a value that it doesn't know is certainly absent. It is joined
     like a table, so that neither rows nor bits take memory in Python.
     """
 
@@ -161,7 +161,7 @@ def _among(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     )
     known = known.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))  # FILTER_BITS / 64 rows at most
     word, bit = F.floor(place(column) / 64), (place(column) % 64).cast("int")
-    return rows.join(F.broadcast(known), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+    return rows.join(F.broadcast(known), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), how)
 
 
 def _shared_cells(sets: DataFrame, name: str = "print") -> DataFrame:
@@ -173,6 +173,16 @@ def _shared_cells(sets: DataFrame, name: str = "print") -> DataFrame:
     return cells.filter("_low < _high").drop("_low", "_high")
 
 
+def _without_repeated(drawn: DataFrame, again: DataFrame) -> DataFrame:
+    """The rows of ``drawn`` that aren't in ``again`` (doc_id, print, print2).
+
+    The keys of a set take much space, so only rows that may be in ``again`` are shuffled to find out.
+    """
+    listed = again.select(F.col("doc_id").alias("value"))
+    asked = _among(drawn, "doc_id", listed).join(again, ["doc_id", "print", "print2"], "left_anti")
+    return _among(drawn, "doc_id", listed, "left_anti").unionByName(asked)
+
+
 def _cell_members(drawn: DataFrame, copies: DataFrame) -> DataFrame:
     """(cell, id, size, least, print, print2, members) of the sets that share enough cells for a link.
 
@@ -180,7 +190,7 @@ def _cell_members(drawn: DataFrame, copies: DataFrame) -> DataFrame:
     """
     again = drawn.select("doc_id", "print", "print2").join(copies.select("print", "print2", "id"), ["print", "print2"])
     again = written(again.filter("doc_id != id").drop("id"), "repeated-sets")
-    once = drawn.filter("size > 0").join(again, ["doc_id", "print", "print2"], "left_anti")
+    once = _without_repeated(drawn.filter("size > 0"), again)
     cells = written(_shared_cells(once.select(F.col("doc_id").alias("id"), "keys"), "id").distinct(), "shared-cells")
     enough = cells.groupBy("id").count().join(copies, "id").filter("count >= least").drop("count")
     found = written(cells.join(written(enough, "sets-with-enough-cells"), "id"), "cells-of-sets")
@@ -272,7 +282,8 @@ def _links_between_groups(
     placed = placed.join(written(enough.select("id"), "sets-near-groups"), "id")
     apart = written(placed.select("id", "size", "component").distinct(), "sets-of-groups")
     # What a set shares with all other groups together bounds how large a linked partner can be.
-    tokens = sets.select("id", F.explode("tokens").alias("token")).join(apart.select("id", "component"), "id")
+    tokens = _among(sets.select("id", "tokens"), "id", apart.select(F.col("id").alias("value")))
+    tokens = tokens.join(apart.select("id", "component"), "id").select("id", "component", F.explode("tokens").alias("token"))
     tokens = tokens.withColumn("token", F.shiftrightunsigned("token", int(SPARE_BITS)))
     others = written(
         tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))

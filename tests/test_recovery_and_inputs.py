@@ -155,3 +155,27 @@ def test_an_arrival_of_several_files_is_counted_whole(spark):
     days = streaming.late_order_counts_result(spark, f"{base}/landing", f"{base}/out").collect()
     assert [r.late_orders for r in days] == [0, 0, 0, 0]
     assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 2
+
+
+def test_tables_without_a_key_are_parsed_once(spark):
+    base = run_folder(spark, "points")
+    # Points made up for the test: one repeats, one lies beyond what the table's column holds.
+    made = [("1", 2.5, 1.0, "a", "sp"), ("1", 2.5, 1.0, "a", "sp"), (None, None, None, None, None), ("2", 1e9, 1.0, "b", "sp")]
+    columns = "geolocation_zip_code_prefix string, geolocation_lat double, geolocation_lng double, "
+    raw = spark.createDataFrame(made, columns + "geolocation_city string, geolocation_state string")
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    for name, rows, loaded, held in (("all", raw, 3, 1), ("none", raw.limit(0), 0, 0), ("good", raw.limit(3), 3, 0)):
+        source, before = wh_mod.Warehouse(spark, base), parsed.value
+        source._raw["geo_points"] = rows.mapInArrow(count, rows.schema)
+        written = wh_mod.write_load(source, "dim_geo", f"{base}/{name}", f"{base}/{name}-quarantine")
+        assert parsed.value - before == loaded + held
+        assert wh_mod.stored_rows(spark, written).columns == WAREHOUSE["dim_geo"].column_names
+        assert wh_mod.stored_rows(spark, written).count() == loaded
+        quarantined = wh_mod.stored_rows(spark, written, "quarantine_paths").collect()
+        assert [r.reason for r in quarantined] == ["invalid value: geolocation_lat"] * held

@@ -173,7 +173,7 @@ def test_tables_without_a_key_are_parsed_once(spark):
     for name, rows, loaded, held in (("all", raw, 3, 1), ("none", raw.limit(0), 0, 0), ("good", raw.limit(3), 3, 0)):
         source, before = wh_mod.Warehouse(spark, base), parsed.value
         source._raw["geo_points"] = rows.mapInArrow(count, rows.schema)
-        written = wh_mod.write_load(source, "dim_geo", f"{base}/{name}", f"{base}/{name}-quarantine")
+        written = wh_mod.write_load(source, "dim_geo", f"{base}/{name}")
         assert parsed.value - before == loaded + held
         assert wh_mod.stored_rows(spark, written).columns == WAREHOUSE["dim_geo"].column_names
         assert wh_mod.stored_rows(spark, written).count() == loaded

@@ -129,3 +129,58 @@ def test_rows_of_single_keys_are_loaded_without_a_shuffle(spark):
     alone = wh_mod._by_hash(rows, spec, shared, "left_anti")
     assert shared.count() == 1 and {r.seller_id for r in alone.collect()} == {"b", None}
     assert "hashpartitioning" not in alone._jdf.queryExecution().toString()
+
+
+def test_a_refresh_reads_stored_rows_for_their_keys_and_once_more_if_one_returns(spark, monkeypatch):
+    out, read, stored_rows = run_folder(spark, "read-once"), spark.sparkContext.accumulator(0), wh_mod.stored_rows
+    wh_mod.load_warehouse(spark, sellers(spark, [(f"s{i}", "1", "x", "sp") for i in range(50)]), out)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def counted(spark, entry, kind="paths"):
+        rows = stored_rows(spark, entry, kind)
+        return rows.mapInArrow(count, rows.schema) if kind == "paths" else rows
+
+    monkeypatch.setattr(wh_mod, "stored_rows", counted)
+    for row, passes, left in ((("new", "1", "x", "sp"), 1, 51), (("s0", "1", "other", "sp"), 2, 50)):
+        entry, before = wh_mod.manifest_entry(spark, out, "dim_sellers"), read.value
+        cleaned = wh_mod.Warehouse(spark, sellers(spark, [row])).cleaned("clean_sellers")
+        new = wh_mod.flag_rows(wh_mod.conform(cleaned, WAREHOUSE["dim_sellers"]), WAREHOUSE["dim_sellers"])
+        state = wh_mod._merge_keyed(spark, entry, new, "dim_sellers", wh_mod.fresh_paths(out, "dim_sellers")[0])
+        assert read.value - before == passes * entry["rows"]
+        assert stored_rows(spark, state).count() == left
+        wh_mod.record_state(spark, out, "dim_sellers", {"status": "loaded", **state})
+
+
+def test_orphans_are_counted_with_one_look_at_each_parent(spark, monkeypatch):
+    out, read, stored_table = run_folder(spark, "orphans"), spark.sparkContext.accumulator(0), wh_mod.stored_table
+    # Ids made up for the test. No product was loaded; one line misses its order, its product and its seller.
+    ids = {
+        "dim_sellers": [{"seller_id": "s"}],
+        "dim_customers": [{"customer_id": "c"}],
+        "fact_orders": [{"order_id": "a", "customer_id": "c"}, {"order_id": "b", "customer_id": "x"}, {"order_id": "d"}],
+        "fact_order_items": [{"order_id": "x", "product_id": "p", "seller_id": "x"}, {"order_id": "a", "seller_id": "s"}, {}],
+        "fact_payments": [{"order_id": "x"}, {"order_id": "x"}, {"order_id": "y"}, {"order_id": "a"}, {}],
+        "fact_reviews": [{"order_id": "b"}, {"order_id": None}],
+    }
+    for table, rows in ids.items():
+        spark.createDataFrame(rows, WAREHOUSE[table].ddl()).write.parquet(f"{out}/{table}/made")
+        entry = {"status": "loaded", "paths": [f"{out}/{table}/made"], "quarantine_paths": []}
+        wh_mod.record_state(spark, out, table, entry)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def counted(spark, out_dir, table):
+        rows = stored_table(spark, out_dir, table)
+        return rows.mapInArrow(count, rows.schema) if table == "fact_orders" else rows
+
+    monkeypatch.setattr(wh_mod, "stored_table", counted)
+    orphans = {r.table_name: r.orphans for r in wh_mod.warehouse_status(spark, out).collect()}
+    assert orphans == dict.fromkeys(ids, 0) | {"fact_orders": 1, "fact_order_items": 1, "fact_payments": 3}
+    assert read.value == 2 * 3  # once for the customers that orders name, once for the orders that other facts name

@@ -184,3 +184,29 @@ def test_orphans_are_counted_with_one_look_at_each_parent(spark, monkeypatch):
     orphans = {r.table_name: r.orphans for r in wh_mod.warehouse_status(spark, out).collect()}
     assert orphans == dict.fromkeys(ids, 0) | {"fact_orders": 1, "fact_order_items": 1, "fact_payments": 3}
     assert read.value == 2 * 3  # once for the customers that orders name, once for the orders that other facts name
+
+
+def test_stored_rows_are_counted_when_written(spark, monkeypatch):
+    out, read, stored_rows = run_folder(spark, "counted"), spark.sparkContext.accumulator(0), wh_mod.stored_rows
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def counted(spark, entry, kind="paths"):
+        rows = stored_rows(spark, entry, kind)
+        return rows and rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(wh_mod, "stored_rows", counted)
+    a, b, other_b, no_key = ("a", "1", "x", "sp"), ("b", "2", "y", "sp"), ("b", "2", "z", "sp"), (None, "1", "x", "sp")
+    # A load reads no stored row.
+    for job, rows, reads, numbers in (
+        (wh_mod.load_warehouse, [a, a, b, other_b, no_key], 0, (1, 3)),
+    ):
+        before = read.value
+        status = {r.table_name: r for r in job(spark, sellers(spark, rows), out).collect()}["dim_sellers"]
+        assert read.value - before == reads
+        assert (status.rows, status.quarantined) == numbers
+        entry = wh_mod.manifest_entry(spark, out, "dim_sellers")
+        assert tuple(stored_rows(spark, entry, kind).count() for kind in ("paths", "quarantine_paths")) == numbers

@@ -200,9 +200,10 @@ def test_stored_rows_are_counted_when_written(spark, monkeypatch):
 
     monkeypatch.setattr(wh_mod, "stored_rows", counted)
     a, b, other_b, no_key = ("a", "1", "x", "sp"), ("b", "2", "y", "sp"), ("b", "2", "z", "sp"), (None, "1", "x", "sp")
-    # A load reads no stored row.
+    # A load reads no stored row; a refresh reads the loaded and the quarantined ones for their keys.
     for job, rows, reads, numbers in (
         (wh_mod.load_warehouse, [a, a, b, other_b, no_key], 0, (1, 3)),
+        (jobs.refresh_warehouse, [("c", "3", "w", "rj"), no_key], 4, (2, 4)),
     ):
         before = read.value
         status = {r.table_name: r for r in job(spark, sellers(spark, rows), out).collect()}["dim_sellers"]
